@@ -55,7 +55,7 @@ def amount_by_start_month(spark: SparkSession, root: str) -> DataFrame:
     joined = per_key.join(wh.dims["dim_start_date"].select("date_key", "year", "month", "month_name"), "date_key")
     out = joined.groupBy("year", "month", "month_name").agg(
         F.sum("assignments").alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
-    return out.withColumn("average_amount", (F.col("amount") / F.col("assignments")).cast("double"))
+    return out.withColumn("average_amount", F.col("amount").cast("double") / F.col("assignments"))
 
 
 def manager_workload(spark: SparkSession, root: str) -> DataFrame:
