@@ -27,13 +27,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text whose characters all lie in Latin-1 and Latin Extended-A/B, minus the few
+# letters whose case mappings change length (U+00DF, U+0130, U+0149, U+01F0)
+# or whose title case differs from upper case (U+01C4-U+01CC, U+01F1-U+01F3).
+_CASE_SAFE = r"^[\x{0}-\x{24F}&&[^\x{DF}\x{130}\x{149}\x{1C4}-\x{1CC}\x{1F0}-\x{1F3}]]*$"
+# Private-use marker put before an inserted space; it never occurs in case-safe text.
+_MARK = "\uE000"
+
+
 def title_case(c) -> Column:
     """Upper-case the first character of each run of letters and digits and
     lower-case the rest; every other character is kept as it is.
 
     ``d'amico-neri`` becomes ``D'Amico-Neri``, unlike ``initcap``, which only
-    starts words after white space.
+    starts words after a space. For case-safe text the result is computed by
+    inserting a marked space after every other separator, applying
+    ``initcap`` and removing the marks, which stays inside generated code;
+    other text splits into runs and cases each one.
     """
+    value = _col(c)
+    marked = F.regexp_replace(value, r"([^\p{L}\p{Nd} ])", "$1" + _MARK + " ")
+    fast = F.regexp_replace(F.initcap(marked), _MARK + " ", "")
+    return F.when(value.rlike(_CASE_SAFE), fast).otherwise(title_case_runs(value))
+
+
+def title_case_runs(c) -> Column:
+    """Title case by splitting into runs (any text; slower, uses a lambda)."""
     runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 0)
     cased = F.transform(
         runs,

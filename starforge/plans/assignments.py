@@ -18,7 +18,8 @@ from starforge.operators import cleansing, dimensions, facts, mart
 from starforge.operators.conform import stage_feeds
 from starforge.operators.quality import error_table
 from starforge.sources.landing import FEED_A, FEED_B, read_landing, read_table
-from starforge.session import apply_job_conf
+from starforge.session import apply_job_conf, new_run_dir
+from starforge.sources.tables import write_table
 
 LANDING = "openbo_landing"
 INTEGRATION = "openbo_integration"
@@ -28,12 +29,50 @@ DIMENSION_NAMES = ["dim_act", "dim_classification", "dim_unit", "dim_contractor"
                    "dim_start_date", "dim_end_date"]
 
 
+class _LazyTables(dict):
+    """Tables built on first access by name, then kept."""
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        value = self._builders[name]()
+        self[name] = value
+        return value
+
+    def items(self):
+        return [(name, self[name]) for name in self._builders]
+
+    def values(self):
+        return [self[name] for name in self._builders]
+
+    def keys(self):
+        return list(self._builders)
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self):
+        return len(self._builders)
+
+
 class AssignmentsWarehouse:
-    """Lazy steps of one load run over two landing feeds and an alias list."""
+    """Steps of one load run over two landing feeds and an alias list.
+
+    With ``store`` (a fresh folder for this run), the two steps that nearly
+    every later step reads, the staged feeds and the integration fact, are
+    written there as Parquet once and read back; this cuts the lineage and
+    gives the optimizer real sizes. Dimensions are cheap aggregations of the
+    stored staged rows and their keys are deterministic, so recomputing one
+    yields exactly the keys the stored fact carries. Without ``store`` every
+    step stays a lazy plan.
+    """
 
     def __init__(self, spark: SparkSession, feed_a: DataFrame, feed_b: DataFrame, aliases: DataFrame,
                  load_ts: dt.datetime | None = None,
-                 config: cleansing.CleansingConfig = cleansing.CleansingConfig()):
+                 config: cleansing.CleansingConfig = cleansing.CleansingConfig(),
+                 store: str | None = None, stored_steps: tuple[str, ...] = ("staged", "fact")):
         apply_job_conf(spark)
         self.spark = spark
         self.feed_a = feed_a
@@ -41,6 +80,14 @@ class AssignmentsWarehouse:
         self.aliases = aliases
         self.load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.config = config
+        self.store = store.rstrip("/") if store else None
+        self.stored_steps = stored_steps
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a step to this run's folder and read it back (when the run has a folder)."""
+        if self.store is None or name not in self.stored_steps:
+            return df
+        return write_table(df, f"{self.store}/{name}")
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str, **kwargs) -> "AssignmentsWarehouse":
@@ -60,7 +107,7 @@ class AssignmentsWarehouse:
     # staging ---------------------------------------------------------------
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_feeds([(self.feed_a, FEED_A), (self.feed_b, FEED_B)], self.load_ts)
+        return self.keep("staged", stage_feeds([(self.feed_a, FEED_A), (self.feed_b, FEED_B)], self.load_ts))
 
     # dimensions ------------------------------------------------------------
     @cached_property
@@ -73,20 +120,21 @@ class AssignmentsWarehouse:
 
     @cached_property
     def dims(self) -> dict:
-        return {
-            "dim_act": dimensions.dim_act(self.staged),
-            "dim_classification": dimensions.dim_classification(self.staged),
-            "dim_unit": dimensions.dim_unit(self.staged),
-            "dim_contractor": dimensions.dim_contractor(self.staged),
-            "dim_manager": dimensions.dim_manager(self.manager_cleansing),
-            "dim_start_date": dimensions.dim_start_date(self.staged),
-            "dim_end_date": dimensions.dim_end_date(self.staged),
+        builders = {
+            "dim_act": lambda: dimensions.dim_act(self.staged),
+            "dim_classification": lambda: dimensions.dim_classification(self.staged),
+            "dim_unit": lambda: dimensions.dim_unit(self.staged),
+            "dim_contractor": lambda: dimensions.dim_contractor(self.staged),
+            "dim_manager": lambda: dimensions.dim_manager(self.manager_cleansing),
+            "dim_start_date": lambda: dimensions.dim_start_date(self.staged),
+            "dim_end_date": lambda: dimensions.dim_end_date(self.staged),
         }
+        return _LazyTables(builders)
 
     # fact and mart ---------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.integration_fact(self.staged, self.dims, self.manager_mapping)
+        return self.keep("fact", facts.integration_fact(self.staged, self.dims, self.manager_mapping))
 
     @cached_property
     def mart_fact(self) -> DataFrame:
@@ -94,10 +142,13 @@ class AssignmentsWarehouse:
 
     @cached_property
     def mart_dims(self) -> dict:
-        return mart.prune_all(self.dims, self.mart_fact)
+        return _LazyTables({name: (lambda n=name: mart.prune(self.dims[n], self.mart_fact, *mart.DIMENSION_KEYS[n]))
+                            for name in mart.DIMENSION_KEYS})
 
 
 def warehouse(spark: SparkSession, root: str, **kwargs) -> AssignmentsWarehouse:
+    """The load over the landing tables in ``root``, with a fresh run folder for its steps."""
+    kwargs.setdefault("store", new_run_dir(spark, "load"))
     return AssignmentsWarehouse.from_dir(spark, root, **kwargs)
 
 
