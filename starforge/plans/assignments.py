@@ -72,7 +72,8 @@ class AssignmentsWarehouse:
     def __init__(self, spark: SparkSession, feed_a: DataFrame, feed_b: DataFrame, aliases: DataFrame,
                  load_ts: dt.datetime | None = None,
                  config: cleansing.CleansingConfig = cleansing.CleansingConfig(),
-                 store: str | None = None, stored_steps: tuple[str, ...] = ("staged", "fact")):
+                 store: str | None = None, stored_steps: tuple[str, ...] = ("staged", "fact"),
+                 writer=None):
         apply_job_conf(spark)
         self.spark = spark
         self.feed_a = feed_a
@@ -82,9 +83,13 @@ class AssignmentsWarehouse:
         self.config = config
         self.store = store.rstrip("/") if store else None
         self.stored_steps = stored_steps
+        self.writer = writer
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a step to this run's folder and read it back (when the run has a folder)."""
+        """Write a step and read it back: through ``writer`` when given, else to
+        this run's folder when the step is one of ``stored_steps``."""
+        if self.writer is not None and name in self.stored_steps:
+            return self.writer(name, df)
         if self.store is None or name not in self.stored_steps:
             return df
         return write_table(df, f"{self.store}/{name}")
@@ -116,7 +121,7 @@ class AssignmentsWarehouse:
 
     @cached_property
     def manager_mapping(self) -> DataFrame:
-        return cleansing.manager_mapping(self.manager_cleansing)
+        return self.keep("manager_mapping", cleansing.manager_mapping(self.manager_cleansing))
 
     @cached_property
     def dims(self) -> dict:
@@ -129,7 +134,7 @@ class AssignmentsWarehouse:
             "dim_start_date": lambda: dimensions.dim_start_date(self.staged),
             "dim_end_date": lambda: dimensions.dim_end_date(self.staged),
         }
-        return _LazyTables(builders)
+        return _LazyTables({name: (lambda n=name, b=b: self.keep(n, b())) for name, b in builders.items()})
 
     # fact and mart ---------------------------------------------------------
     @cached_property
