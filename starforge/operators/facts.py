@@ -22,6 +22,14 @@ FACT_COLUMNS = [
     "unit", "start_date", "end_date", "manager", "contractor", "source_system", "load_timestamp",
 ]
 
+FACT_SCHEMA = (
+    "row_id bigint, id bigint, unit_key bigint, class_key bigint, date_key int, date_key_end int, "
+    "contractor_key bigint, manager_key bigint, act_key bigint, amount decimal(18,2), duration_days int, "
+    "act_number bigint, act_year int, class_code_original string, class_code string, unit string, "
+    "start_date date, end_date date, manager string, contractor string, source_system string, "
+    "load_timestamp timestamp"
+)
+
 # Class code rewrites applied to the fact (original code kept beside it).
 CLASS_RECODES = {"z1": "z5"}
 

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starforge.plans import analysis, star_schema
-from starforge.streaming import landing, replies
+from starforge.streaming import facts, landing, replies
 
 
 def _same(a, b):
@@ -73,3 +73,28 @@ def test_reply_stream_with_late_and_repeated_rows(spark, sf001):
     expected = analysis.attach_responses(spark, sf001).select("file_id", "response_id", "received_at").join(
         analysis.resolve_analysis(spark, sf001).select("file_id", "tier"), "file_id")
     _same(got, expected)
+
+
+def test_fact_append_over_two_batches(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    root = os.path.join(scratch, "landing")
+    os.makedirs(root)
+    spark.read.parquet(os.path.join(sf001, "manager_aliases.parquet")).write.parquet(
+        os.path.join(root, "manager_aliases.parquet"))
+    rest_a = _split_copy(spark, sf001, root, "collab_assignments", 4, 2)
+    rest_b = _split_copy(spark, sf001, root, "conferred_assignments", 2, 1)
+    run = os.path.join(scratch, "facts")
+    facts.stream_fact_append(spark, root, run)
+    rest_a()
+    rest_b()
+    got = facts.stream_fact_append(spark, root, run)
+    batch = star_schema.integration_fact_load(spark, sf001)
+    cols = ["id", "amount", "source_system", "unit", "manager", "class_code", "date_key", "duration_days"]
+    _same(got.select(*cols), batch.select(*cols))
+    ids = got.groupBy("source_system").agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi"),
+                                           F.count_distinct("row_id").alias("n"), F.count(F.lit(1)).alias("rows"))
+    for r in ids.collect():
+        assert r["lo"] == 1 and r["hi"] == r["n"] == r["rows"]
+    # A key never names two different members.
+    assert got.filter("unit_key > 0").groupBy("unit_key").agg(F.count_distinct("unit").alias("u")).filter(
+        "u > 1").count() == 0
