@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import ensure_checkpoint_dir
+
 
 def deletion_variants(s: Column, max_deletions: int = 2) -> Column:
     """All strings obtained from ``s`` by deleting at most ``max_deletions`` characters (1 or 2)."""
@@ -70,6 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has ``node``; ``edges`` has ``a`` and ``b`` (undirected). Returns
     ``node`` and ``component``.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()

@@ -108,9 +108,14 @@ def act_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
-    """Every mart fact row with the attributes of its seven dimensions."""
+    """Every mart fact row with the attributes of its seven dimensions.
+
+    An inner join with a dimension keeps the same rows as the join with its
+    pruned mart version (pruning removes only members no fact row uses), so
+    the view joins the dimensions directly and skips the pruning pass.
+    """
     wh = warehouse(spark, root)
-    d = wh.mart_dims
+    d = wh.dims
     out = wh.mart_fact.select("row_id", "source_system", "amount", "duration_days",
                               *[fk for fk, _ in DIMENSION_KEYS.values()])
     joins = [
