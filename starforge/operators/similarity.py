@@ -80,9 +80,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = links.join(labels, F.col("src") == F.col("node")).select(
             F.col("dst").alias("node"), "component")
         updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
-        changed = updated.join(labels.select("node", F.col("component").alias("_old")), "node").filter(
-            F.col("component") != F.col("_old")).limit(1).count()
+        settled = updated.join(labels.select("node", F.col("component").alias("_old")), "node").filter(
+            F.col("component") != F.col("_old")).isEmpty()
         labels = updated
-        if changed == 0:
+        if settled:
             return labels
     raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse and profiling jobs return.
+"""DuckDB SQL stating what the warehouse and profiling jobs return.
 
 Each constant is an independent formulation of one job over the landing
 tables registered as views under their own names. It joins facts to
@@ -459,7 +459,7 @@ WHERE (ends_with(name, '.py') OR ends_with(name, '.sql'))
   AND NOT contains(coalesce(regexp_extract(path, '^(.*)/', 1), ''), '__pycache__')
   AND path <> './explain_code.py'"""
 
-# Job name -> reference SQL.
+# Job name -> its DuckDB SQL.
 BY_JOB = {
     "error_rows_collab": ERROR_ROWS_COLLAB,
     "error_rows_conferred": ERROR_ROWS_CONFERRED,

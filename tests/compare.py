@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as multisets."""
+"""Comparing a Spark result with a DuckDB result as multisets."""
 
 from __future__ import annotations
 
