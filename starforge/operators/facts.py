@@ -34,15 +34,32 @@ FACT_SCHEMA = (
 CLASS_RECODES = {"z1": "z5"}
 
 
-def lookup_key(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str, default: int = UNKNOWN_KEY) -> DataFrame:
+def lookup_key(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str, default: int = UNKNOWN_KEY,
+               spread: str | None = None) -> DataFrame:
     """Add ``key`` from ``dim`` where ``fact[on] == dim[dim_on]``; else ``default``.
 
     The dimension must be unique on ``dim_on``; its unknown member is never a
     join target. Equality is plain ``=``, so a NULL never matches.
+
+    With ``spread`` (a column that varies across rows, such as a row id), rows
+    whose natural key is NULL join on (true, that column) instead of NULL, so
+    they hash across all shuffle partitions instead of landing in one task; the
+    dimension side joins on (false, key), so they still never match.
     """
     right = dim.filter(F.col(dim_on).isNotNull() & (F.col(key) != default)).select(
         F.col(dim_on).alias("_lk_on"), F.col(key).alias("_lk_key"))
-    joined = fact.join(right, F.col(on) == F.col("_lk_on"), "left")
+    if spread is None:
+        joined = fact.join(right, F.col(on) == F.col("_lk_on"), "left")
+    else:
+        probe_type = dim.schema[dim_on].dataType
+        left = fact.withColumns({
+            "_lk_null": F.col(on).isNull(),
+            "_lk_probe": F.coalesce(F.col(on), F.col(spread).cast(probe_type)),
+        })
+        right = right.withColumn("_lk_null_r", F.lit(False))
+        joined = left.join(right, (F.col("_lk_null") == F.col("_lk_null_r"))
+                           & (F.col("_lk_probe") == F.col("_lk_on")), "left").drop(
+            "_lk_null", "_lk_probe", "_lk_null_r")
     return joined.withColumn(key, F.coalesce(F.col("_lk_key"), F.lit(default)).cast("long")).drop(
         "_lk_on", "_lk_key")
 
@@ -69,11 +86,12 @@ def integration_fact(staged: DataFrame, dims: dict, mapping: DataFrame, recodes:
         recode("class_code", recodes).alias("class_code"),
         "unit", "start_date", "end_date", "manager", "contractor", "source_system", "load_timestamp",
     )
-    f = lookup_key(f, dims["dim_unit"], "unit", "unit", "unit_key")
-    f = lookup_key(f, dims["dim_classification"], "class_code", "class_code", "class_key")
-    f = lookup_key(f, dims["dim_contractor"], "contractor", "contractor", "contractor_key")
-    f = lookup_key(f, dims["dim_act"], "act_number", "act_number", "act_key")
-    f = lookup_key(f, manager_keys(mapping, dims["dim_manager"]), "manager", "manager_original", "manager_key")
+    f = lookup_key(f, dims["dim_unit"], "unit", "unit", "unit_key", spread="row_id")
+    f = lookup_key(f, dims["dim_classification"], "class_code", "class_code", "class_key", spread="row_id")
+    f = lookup_key(f, dims["dim_contractor"], "contractor", "contractor", "contractor_key", spread="row_id")
+    f = lookup_key(f, dims["dim_act"], "act_number", "act_number", "act_key", spread="row_id")
+    f = lookup_key(f, manager_keys(mapping, dims["dim_manager"]), "manager", "manager_original", "manager_key",
+                   spread="row_id")
     f = f.withColumns({
         "date_key": date_key("start_date", UNKNOWN_KEY),
         "date_key_end": date_key("end_date", UNKNOWN_KEY),
