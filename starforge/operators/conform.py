@@ -57,10 +57,23 @@ def _staged_expr(feed: FeedSpec, name: str, dtype: str) -> Column:
     return c.cast(dtype).alias(name)
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input has fewer splits than that.
+
+    An unsplittable input (one file, one row group) would otherwise run all of
+    the staging expressions in a single task. A large input has many splits
+    and is left as it is, so it never pays for this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stage_feed(landing: DataFrame, feed: FeedSpec, load_ts: dt.datetime) -> DataFrame:
     """Staged rows of one feed, in the shared staging schema."""
     kept = require(landing, feed.amount)
-    numbered = dense_row_ids(kept, "row_id")
+    numbered = spread_if_narrow(dense_row_ids(kept, "row_id"))
     body = [_staged_expr(feed, n, t) for n, t in STAGED_SCHEMA if n not in ("row_id", "source_system", "load_timestamp")]
     staged = numbered.select(F.col("row_id"), *body)
     return stamp(staged, feed.source_system, load_ts)

@@ -151,9 +151,15 @@ class AssignmentsWarehouse:
                             for name in mart.DIMENSION_KEYS})
 
 
-def warehouse(spark: SparkSession, root: str, **kwargs) -> AssignmentsWarehouse:
-    """The load over the landing tables in ``root``, with a fresh run folder for its steps."""
-    kwargs.setdefault("store", new_run_dir(spark, "load"))
+def warehouse(spark: SparkSession, root: str, lazy: bool = False, **kwargs) -> AssignmentsWarehouse:
+    """The load over the landing tables in ``root``.
+
+    By default the staged feeds and the fact are written to a fresh run folder
+    (jobs built on the fact read them many times). ``lazy`` keeps every step a
+    plan, which suits jobs that read the staged rows once and never build the fact.
+    """
+    if not lazy:
+        kwargs.setdefault("store", new_run_dir(spark, "load"))
     return AssignmentsWarehouse.from_dir(spark, root, **kwargs)
 
 

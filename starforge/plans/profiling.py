@@ -34,7 +34,7 @@ def landing_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 def act_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct feed A acts under act number alone and under (act number, year)."""
-    staged = warehouse(spark, root).staged
+    staged = warehouse(spark, root, lazy=True).staged
     pairs = (staged.filter(from_a() & F.col("act_number").isNotNull())
              .select("act_number", "act_year").distinct())
     per_act = pairs.groupBy("act_number").agg(_count().alias("_pairs"))
@@ -56,7 +56,7 @@ def _contractor_variants(staged: DataFrame) -> DataFrame:
 
 def contractor_variant_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (contractor, VAT, tax code) variants against distinct contractor names."""
-    per_name = _contractor_variants(warehouse(spark, root).staged).groupBy("contractor").agg(_count().alias("_v"))
+    per_name = _contractor_variants(warehouse(spark, root, lazy=True).staged).groupBy("contractor").agg(_count().alias("_v"))
     return per_name.agg(
         F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("variants"), _count().alias("keys"),
         F.count_if(F.col("_v") > 1).alias("inconsistent_keys"))
@@ -68,7 +68,7 @@ def contractor_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:
     The self-join is an equi-join on the contractor name; adaptive execution
     splits a dominant contractor's partition across tasks.
     """
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     variants = _contractor_variants(wh.staged).filter(F.col("contractor").isNotNull())
     a = variants.select("contractor", F.col("vat_number").alias("vat_number_a"), F.col("tax_code").alias("tax_code_a"))
     b = variants.select(F.col("contractor").alias("_cb"), F.col("vat_number").alias("vat_number_b"),
@@ -85,7 +85,7 @@ def contractor_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_feed_act_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Acts numbered in both feeds: rows and distinct years per feed, and the year kept."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     a = from_a()
     acts = wh.staged.filter(F.col("act_number").isNotNull()).groupBy("act_number").agg(
         F.count_if(a).alias("rows_a"), F.count_if(~a).alias("rows_b"),
@@ -101,7 +101,7 @@ def cross_feed_act_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def act_year_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Act numbers carrying two or more distinct years across both feeds."""
-    staged = warehouse(spark, root).staged
+    staged = warehouse(spark, root, lazy=True).staged
     acts = staged.filter(F.col("act_number").isNotNull()).groupBy("act_number").agg(
         F.array_sort(F.collect_set("act_year")).alias("years"), _count().alias("rows"),
         (F.max(from_a()).cast("int") + F.max(~from_a()).cast("int")).alias("sources"))
@@ -109,7 +109,7 @@ def act_year_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landing_feeds(spark: SparkSession, root: str) -> list[tuple[DataFrame, str, list[str]]]:
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     return [(wh.feed_a.select(*FEED_A.schema.fieldNames()), FEED_A.source_system, FEED_A.schema.fieldNames()),
             (wh.feed_b.select(*FEED_B.schema.fieldNames()), FEED_B.source_system, FEED_B.schema.fieldNames())]
 
@@ -182,7 +182,7 @@ def name_title_case(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_cleansing_trace(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct raw manager spelling per feed traced through every cleansing step."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     raw = union_all([df.select(F.lit(feed.source_system).alias("source_system"), F.col(feed.manager).alias("raw"))
                      for df, feed in ((wh.feed_a, FEED_A), (wh.feed_b, FEED_B))]).distinct()
     traced = raw.withColumn("title_cased", title_case("raw")).withColumn("excluded", is_blank(F.col("raw")))
@@ -196,14 +196,14 @@ def manager_cleansing_trace(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_prefix_strip(spark: SparkSession, root: str, ignore_case: bool = True) -> DataFrame:
     """Older title removal: at most one leading title per staged manager name."""
-    staged = warehouse(spark, root).staged
+    staged = warehouse(spark, root, lazy=True).staged
     names = staged.filter(~is_blank(F.col("manager"))).select("manager").distinct()
     return prefix_strip(names, "manager", ignore_case=ignore_case).select("manager", "stripped")
 
 
 def unit_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Unit members that differ only in case, outer spaces or apostrophe style."""
-    units = warehouse(spark, root).dims["dim_unit"].filter(F.col("unit_key") != UNKNOWN_KEY)
+    units = warehouse(spark, root, lazy=True).dims["dim_unit"].filter(F.col("unit_key") != UNKNOWN_KEY)
     norm = F.lower(F.replace(F.btrim(F.col("unit"), F.lit(" ")), F.lit("’"), F.lit("'")))
     grouped = units.groupBy(norm.alias("normalized")).agg(
         F.array_sort(F.collect_list("unit")).alias("members"), _count().cast("int").alias("member_count"))
@@ -223,7 +223,7 @@ def alias_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _manager_names(spark: SparkSession, root: str) -> DataFrame:
-    members = warehouse(spark, root).dims["dim_manager"]
+    members = warehouse(spark, root, lazy=True).dims["dim_manager"]
     return members.filter((F.col("manager_key") != UNKNOWN_KEY) & (F.col("manager") != "")).select("manager")
 
 

@@ -22,17 +22,17 @@ LAYERS = (LANDING, INTEGRATION, DWH)
 
 def error_rows_collab(spark: SparkSession, root: str) -> DataFrame:
     """Error table of feed A: each landing row once per data-quality rule it breaks."""
-    return warehouse(spark, root).errors_a
+    return warehouse(spark, root, lazy=True).errors_a
 
 
 def error_rows_conferred(spark: SparkSession, root: str) -> DataFrame:
     """Error table of feed B: each landing row once per data-quality rule it breaks."""
-    return warehouse(spark, root).errors_b
+    return warehouse(spark, root, lazy=True).errors_b
 
 
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Write both error tables and count violations per source and error code."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     run = new_run_dir(spark, "landing_audit")
     written_a = write_table(wh.errors_a, f"{run}/errors_collab")
     written_b = write_table(wh.errors_b, f"{run}/errors_conferred")
@@ -44,40 +44,40 @@ def landing_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Both feeds conformed to the staging schema (rows with an amount)."""
-    return warehouse(spark, root).staged
+    return warehouse(spark, root, lazy=True).staged
 
 
 def dim_act(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_act"]
+    return warehouse(spark, root, lazy=True).dims["dim_act"]
 
 
 def dim_classification(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_classification"]
+    return warehouse(spark, root, lazy=True).dims["dim_classification"]
 
 
 def dim_unit(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_unit"]
+    return warehouse(spark, root, lazy=True).dims["dim_unit"]
 
 
 def dim_contractor(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_contractor"]
+    return warehouse(spark, root, lazy=True).dims["dim_contractor"]
 
 
 def dim_manager(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_manager"]
+    return warehouse(spark, root, lazy=True).dims["dim_manager"]
 
 
 def dim_start_date(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_start_date"]
+    return warehouse(spark, root, lazy=True).dims["dim_start_date"]
 
 
 def dim_end_date(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).dims["dim_end_date"]
+    return warehouse(spark, root, lazy=True).dims["dim_end_date"]
 
 
 def manager_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Original manager spelling -> cleaned name."""
-    return warehouse(spark, root).manager_mapping
+    return warehouse(spark, root, lazy=True).manager_mapping
 
 
 def integration_fact_load(spark: SparkSession, root: str) -> DataFrame:
