@@ -25,10 +25,6 @@ LANDING = "openbo_landing"
 INTEGRATION = "openbo_integration"
 DWH = "openbo_dwh"
 
-DIMENSION_NAMES = ["dim_act", "dim_classification", "dim_unit", "dim_contractor", "dim_manager",
-                   "dim_start_date", "dim_end_date"]
-
-
 class _LazyTables(dict):
     """Tables built on first access by name, then kept."""
 

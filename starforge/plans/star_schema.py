@@ -48,30 +48,37 @@ def staged_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_act(spark: SparkSession, root: str) -> DataFrame:
+    """Act dimension: one member per act number, feed A attributes first, plus the unknown member."""
     return warehouse(spark, root, lazy=True).dims["dim_act"]
 
 
 def dim_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Classification dimension: feed A class codes before recoding, with their greatest description."""
     return warehouse(spark, root, lazy=True).dims["dim_classification"]
 
 
 def dim_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Unit dimension: title-cased unit names of feed A plus those only feed B has."""
     return warehouse(spark, root, lazy=True).dims["dim_unit"]
 
 
 def dim_contractor(spark: SparkSession, root: str) -> DataFrame:
+    """Contractor dimension: feed A contractor names with surviving VAT number and tax code."""
     return warehouse(spark, root, lazy=True).dims["dim_contractor"]
 
 
 def dim_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Manager dimension: cleaned manager names, credited to feed A when any original comes from A."""
     return warehouse(spark, root, lazy=True).dims["dim_manager"]
 
 
 def dim_start_date(spark: SparkSession, root: str) -> DataFrame:
+    """Start-date calendar of observed start dates, with Italian names and quarter labels."""
     return warehouse(spark, root, lazy=True).dims["dim_start_date"]
 
 
 def dim_end_date(spark: SparkSession, root: str) -> DataFrame:
+    """End-date calendar of observed end dates, columns suffixed _end."""
     return warehouse(spark, root, lazy=True).dims["dim_end_date"]
 
 

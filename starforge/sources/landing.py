@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -161,6 +160,3 @@ def landing_schema_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "source_system string, column_name string, expected_type string, found_type string, status string")
 
-
-def with_source(df: DataFrame, feed: FeedSpec) -> DataFrame:
-    return df.withColumn("source_system", F.lit(feed.source_system))

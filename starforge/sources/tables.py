@@ -1,11 +1,11 @@
-"""Writing tables and publishing whole layers.
+"""Writing tables and publishing runs.
 
-A layer (integration, data mart) is a set of tables that readers must see
-together. Each run writes its tables into a run folder of its own; only when
-every table is written does the run become the layer's published run, by
-replacing a small pointer file. Readers resolve the layer through that
-pointer, so they see either the previous complete run or the new one, never a
-half-written mix, and nothing from a stopped run.
+A set of tables that readers must see together (the layers of a warehouse
+load, the state of an incremental job) is written by each run into a folder
+of its own; only when every table is written does the run become the
+published one, by replacing a small pointer file. Readers resolve tables
+through that pointer, so they see either the previous complete run or the new
+one, never a half-written mix, and nothing from a stopped run.
 
 Run folders of superseded runs are left in place: the library deletes only
 what it created in the same run, so retention of old runs is an operator's
@@ -38,17 +38,8 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file through the cluster file system."""
-    jvm, fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 text file read through the cluster file system; None when absent."""
     jvm, fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
@@ -86,36 +77,6 @@ def publish_pointer(spark: SparkSession, layer_dir: str, run_name: str) -> None:
 
 
 def published_run(spark: SparkSession, layer_dir: str) -> str | None:
+    """Name of the published run under ``layer_dir``; None when nothing is published."""
     name = read_text_file(spark, f"{layer_dir}/{POINTER}")
     return name.strip() if name else None
-
-
-class Layer:
-    """Tables of one layer written by one run and published together."""
-
-    def __init__(self, spark: SparkSession, layer_dir: str, name: str):
-        self.spark = spark
-        self.layer_dir = layer_dir.rstrip("/")
-        self.name = name
-        self.run_name = f"run-{uuid.uuid4().hex}"
-        self.tables: dict[str, DataFrame] = {}
-
-    @property
-    def run_dir(self) -> str:
-        return f"{self.layer_dir}/{self.run_name}"
-
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        written = write_table(df, f"{self.run_dir}/{table}")
-        self.tables[table] = written
-        return written
-
-    def publish(self) -> None:
-        publish_pointer(self.spark, self.layer_dir, self.run_name)
-
-
-def read_published(spark: SparkSession, layer_dir: str, table: str) -> DataFrame | None:
-    """Read a table of the published run of a layer; None when nothing is published."""
-    run = published_run(spark, layer_dir)
-    if run is None:
-        return None
-    return spark.read.parquet(f"{layer_dir.rstrip('/')}/{run}/{table}")

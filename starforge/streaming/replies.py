@@ -12,7 +12,6 @@ exactly as the batch jobs interpret stored replies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators import corpus, replies
