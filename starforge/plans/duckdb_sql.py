@@ -497,3 +497,84 @@ BY_JOB = {
     "alias_usage": ALIAS_USAGE,
     "corpus_selection": CORPUS_SELECTION,
 }
+
+
+# Jobs whose surrogate keys, row ids or load time are open: SQL for every other
+# column, with the columns to leave out of the comparison.
+_MEMBER_CTES = _with(STAGED, CLEANSING, MEMBERS)
+
+DIM_ACT = _MEMBER_CTES + """
+SELECT CAST(NULL AS BIGINT) AS act_key, act_number, act_year, act_subject, legal_basis, source_system FROM act_members
+UNION ALL SELECT -1, NULL, NULL, '*** atto fittizio', NULL, 'etl'"""
+
+DIM_CLASSIFICATION = _MEMBER_CTES + f"""
+SELECT CAST(NULL AS BIGINT) AS class_key, class_code, class_description, {A} AS source_system FROM class_members
+UNION ALL SELECT -1, NULL, '*** classificazione fittizia', 'etl'"""
+
+DIM_UNIT = _MEMBER_CTES + """
+SELECT CAST(NULL AS BIGINT) AS unit_key, unit, source_system FROM unit_members
+UNION ALL SELECT -1, '*** struttura fittizia', 'etl'"""
+
+DIM_CONTRACTOR = _MEMBER_CTES + f"""
+SELECT CAST(NULL AS BIGINT) AS contractor_key, contractor, vat_number, tax_code, {A} AS source_system
+FROM contractor_members
+UNION ALL SELECT -1, '*** soggetto fittizio', NULL, NULL, 'etl'"""
+
+DIM_MANAGER = _MEMBER_CTES + """
+SELECT CAST(NULL AS BIGINT) AS manager_key, manager, source_system FROM manager_members
+UNION ALL SELECT -1, '*** responsabile fittizio', 'etl'"""
+
+STAGED_FEEDS = _with(STAGED) + """
+SELECT CAST(NULL AS BIGINT) AS row_id, id, act_number, act_year, act_subject, class_code, class_description,
+       legal_basis, amount, unit, manager, contractor, vat_number, tax_code, start_date, end_date, source_system,
+       CAST(NULL AS TIMESTAMP) AS load_timestamp
+FROM staged"""
+
+_DATE_KEY = "CAST(coalesce(year({d}) * 10000 + month({d}) * 100 + day({d}), -1) AS INT)"
+
+INTEGRATION_FACT_LOAD = WAREHOUSE + f"""
+SELECT CAST(NULL AS BIGINT) AS row_id, id, CAST(NULL AS BIGINT) AS unit_key, CAST(NULL AS BIGINT) AS class_key,
+       {_DATE_KEY.format(d='start_date')} AS date_key, {_DATE_KEY.format(d='end_date')} AS date_key_end,
+       CAST(NULL AS BIGINT) AS contractor_key, CAST(NULL AS BIGINT) AS manager_key, CAST(NULL AS BIGINT) AS act_key,
+       amount, duration_days, act_number, act_year, class_code_original, class_code, unit, start_date, end_date,
+       manager, contractor, source_system, CAST(NULL AS TIMESTAMP) AS load_timestamp
+FROM fact"""
+
+MART_STAR_VIEW = WAREHOUSE + f"""
+SELECT CAST(NULL AS BIGINT) AS row_id, source_system, amount, duration_days,
+       CASE WHEN unit_hit THEN unit ELSE '*** struttura fittizia' END AS unit,
+       CASE WHEN class_hit THEN class_code END AS class_code,
+       CASE WHEN class_hit THEN class_description ELSE '*** classificazione fittizia' END AS class_description,
+       CASE WHEN contractor_hit THEN contractor ELSE '*** soggetto fittizio' END AS contractor,
+       CASE WHEN manager_hit THEN manager_clean ELSE '*** responsabile fittizio' END AS manager,
+       CASE WHEN act_hit THEN act_number END AS act_number, CASE WHEN act_hit THEN member_act_year END AS act_year,
+       coalesce(start_date, DATE '1900-01-01') AS start_date,
+       coalesce({_MONTHS}[month(start_date)], '*** mese fittizio') AS start_month_name,
+       coalesce('q' || CAST(quarter(start_date) AS VARCHAR), '*** trimestre fittizio') AS start_quarter,
+       coalesce({_DAYS}[isodow(start_date)], '*** giorno fittizio') AS start_day_name,
+       coalesce(end_date, DATE '1900-01-01') AS end_date
+FROM fact"""
+
+CONTRACTOR_CONFLICT_PAIRS = _MEMBER_CTES + f"""
+, variants AS (
+  SELECT DISTINCT contractor, coalesce(vat_number, '***missing') AS v, coalesce(tax_code, '***missing') AS t
+  FROM staged WHERE source_system = {A} AND contractor IS NOT NULL
+)
+SELECT a.contractor, a.v AS vat_number_a, a.t AS tax_code_a, b.v AS vat_number_b, b.t AS tax_code_b,
+       CAST(NULL AS BIGINT) AS contractor_key, m.vat_number AS vat_number_kept, m.tax_code AS tax_code_kept
+FROM variants a JOIN variants b ON a.contractor = b.contractor AND (a.v <> b.v OR a.t <> b.t)
+LEFT JOIN contractor_members m ON a.contractor = m.contractor"""
+
+# Job name -> (its DuckDB SQL, columns left out of the comparison).
+BY_JOB_OPEN_KEYS = {
+    "dim_act": (DIM_ACT, ("act_key",)),
+    "dim_classification": (DIM_CLASSIFICATION, ("class_key",)),
+    "dim_unit": (DIM_UNIT, ("unit_key",)),
+    "dim_contractor": (DIM_CONTRACTOR, ("contractor_key",)),
+    "dim_manager": (DIM_MANAGER, ("manager_key",)),
+    "staged_feeds": (STAGED_FEEDS, ("row_id", "load_timestamp")),
+    "integration_fact_load": (INTEGRATION_FACT_LOAD, ("row_id", "unit_key", "class_key", "contractor_key",
+                                                      "manager_key", "act_key", "load_timestamp")),
+    "mart_star_view": (MART_STAR_VIEW, ("row_id",)),
+    "contractor_conflict_pairs": (CONTRACTOR_CONFLICT_PAIRS, ("contractor_key",)),
+}
