@@ -49,6 +49,20 @@ def survive(df: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFram
     return df.groupBy(*key).agg(*[F.max(a).alias(a) for a in attrs])
 
 
+def only_in(secondary: DataFrame, primary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``secondary`` whose key the primary lacks (a left anti-join; NULL keys never match).
+
+    The dimension builders decide feed precedence inside one aggregation
+    instead; this operator serves callers that keep the feeds apart.
+    """
+    return secondary.join(primary.select(*key).distinct(), list(key), "left_anti")
+
+
+def ordered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows sorted ascending by ``cols``, NULLs last (for written output)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
 def preferred_source(in_a: Column) -> Column:
     return F.when(in_a, F.lit(SOURCE_A)).otherwise(F.lit(SOURCE_B))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import audit
+from starforge.operators.dimensions import ordered
 from starforge.operators.mart import DIMENSION_KEYS, prune, publish_fact
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts
 from starforge.session import work_dir
@@ -60,6 +61,13 @@ class WarehouseRun:
         publish_pointer(self.spark, self.warehouse_dir, self.run_name)
 
 
+def _ordered_calendar(name: str, df: DataFrame) -> DataFrame:
+    """Calendars are published in date order; they hold one row per observed date, a bounded set."""
+    if name in ("dim_start_date", "dim_end_date"):
+        return ordered(df, [DIMENSION_KEYS[name][1]])
+    return df
+
+
 def run_load(spark: SparkSession, root: str, warehouse_dir: str, load_ts: dt.datetime | None = None,
              stop_after: int | None = None) -> DataFrame:
     """Rebuild both layers from the landing tables in ``root`` and publish them together.
@@ -76,7 +84,7 @@ def run_load(spark: SparkSession, root: str, warehouse_dir: str, load_ts: dt.dat
     wh.manager_mapping
     fact = wh.fact
     mart_fact = run.write(DWH, "fact_assignments", publish_fact(fact))
-    mart_dims = {name: run.write(DWH, name, prune(dims[name], mart_fact, fk, dk))
+    mart_dims = {name: run.write(DWH, name, _ordered_calendar(name, prune(dims[name], mart_fact, fk, dk)))
                  for name, (fk, dk) in DIMENSION_KEYS.items()}
     run.write(DWH, "check_amount", audit.reconcile(landing_amounts(wh), fact, mart_fact, mart_dims,
                                                    (LANDING, INTEGRATION, DWH)))

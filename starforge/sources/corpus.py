@@ -1,0 +1,32 @@
+"""Reading a directory tree of source files as a corpus table.
+
+The binary-file source lists the tree in parallel and yields one row per file
+with its raw bytes; the result has the columns of a stored corpus table
+(file_id, path, name, modified_at, size, content), so the corpus operators
+apply unchanged. Paths are given relative to the root with a leading ``./``;
+file_id is a 64-bit hash of that path.
+
+Spark's file listing skips files and folders whose names start with ``_`` or
+``.`` (such as ``__init__.py``), even inside the tree; a corpus that needs
+those files should be loaded as a table instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file under ``root`` (recursively)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
+    relative = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + _quote(base), ".")
+    return files.select(
+        F.xxhash64(relative).alias("file_id"), relative.alias("path"),
+        F.regexp_extract(relative, "([^/]*)$", 1).alias("name"),
+        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"), "content")
+
+
+def _quote(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in text)

@@ -193,3 +193,12 @@ def test_single_partition_windows_only_see_counts(spark, sf001):
             below = "\n".join(lines[i + 1:i + 3])
             assert "HashAggregate" in below and ("_sf_bucket" in below or "_sf_part" in below or
                                                  "_groupingexpression" in below), below
+
+
+def test_only_in_keeps_secondary_keys_the_primary_lacks(spark):
+    from starforge.operators.dimensions import only_in
+    primary = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+    secondary = spark.createDataFrame([(1, "a"), (3, "b"), (None, "c"), (3, "d")], "k long, v string")
+    got = sorted(((r["k"] is None, r["k"] or 0), r["v"]) for r in only_in(secondary, primary, ["k"]).collect())
+    # The NULL-keyed row is kept: NULL never equals a primary key, not even the primary's NULL.
+    assert got == [((False, 3), "b"), ((False, 3), "d"), ((True, 0), "c")]
