@@ -565,6 +565,18 @@ SELECT a.contractor, a.v AS vat_number_a, a.t AS tax_code_a, b.v AS vat_number_b
 FROM variants a JOIN variants b ON a.contractor = b.contractor AND (a.v <> b.v OR a.t <> b.t)
 LEFT JOIN contractor_members m ON a.contractor = m.contractor"""
 
+CONTRACTOR_CONFLICT_VARIANTS = _MEMBER_CTES + f"""
+, variants AS (
+  SELECT DISTINCT contractor, coalesce(vat_number, '***missing') AS v, coalesce(tax_code, '***missing') AS t
+  FROM staged WHERE source_system = {A} AND contractor IS NOT NULL
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY contractor) AS variants FROM variants
+)
+SELECT c.contractor, c.v AS vat_number, c.t AS tax_code, c.variants,
+       CAST(NULL AS BIGINT) AS contractor_key, m.vat_number AS vat_number_kept, m.tax_code AS tax_code_kept
+FROM counted c LEFT JOIN contractor_members m ON c.contractor = m.contractor
+WHERE c.variants >= 2"""
+
 # Job name -> (its DuckDB SQL, columns left out of the comparison).
 BY_JOB_OPEN_KEYS = {
     "dim_act": (DIM_ACT, ("act_key",)),
@@ -577,4 +589,5 @@ BY_JOB_OPEN_KEYS = {
                                                       "manager_key", "act_key", "load_timestamp")),
     "mart_star_view": (MART_STAR_VIEW, ("row_id",)),
     "contractor_conflict_pairs": (CONTRACTOR_CONFLICT_PAIRS, ("contractor_key",)),
+    "contractor_conflict_variants": (CONTRACTOR_CONFLICT_VARIANTS, ("contractor_key",)),
 }

@@ -83,6 +83,27 @@ def contractor_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:
         "vat_number_kept", "tax_code_kept")
 
 
+def contractor_conflict_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Each variant of a contractor that has two or more, with the variant count and the surviving values.
+
+    States the same conflicts as the pair listing in size linear in the
+    variants: a contractor with n variants gives n rows, not n * (n - 1).
+    The count is a partial aggregation joined back on the name, so a
+    dominant contractor is never gathered into one task.
+    """
+    wh = warehouse(spark, root, lazy=True)
+    variants = _contractor_variants(wh.staged).filter(F.col("contractor").isNotNull())
+    counts = variants.groupBy(F.col("contractor").alias("_cn")).agg(_count().alias("variants")).filter(
+        F.col("variants") >= 2)
+    kept = wh.dims["dim_contractor"].filter(F.col("contractor_key") != UNKNOWN_KEY).select(
+        F.col("contractor").alias("_ck"), "contractor_key", F.col("vat_number").alias("vat_number_kept"),
+        F.col("tax_code").alias("tax_code_kept"))
+    return (variants.join(counts, F.col("contractor") == F.col("_cn"))
+            .join(kept, F.col("contractor") == F.col("_ck"), "left")
+            .select("contractor", "vat_number", "tax_code", "variants", "contractor_key", "vat_number_kept",
+                    "tax_code_kept"))
+
+
 def cross_feed_act_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Acts numbered in both feeds: rows and distinct years per feed, and the year kept."""
     wh = warehouse(spark, root, lazy=True)

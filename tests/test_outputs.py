@@ -107,3 +107,19 @@ def test_corpus_from_a_directory_tree(spark):
                        "./venv/c.py": ("pass\n", None), "./notes.txt": ("text\n", None)}
     chosen = sorted(r["path"] for r in corpus.select_files(files).collect())
     assert chosen == ["./src/a.py", "./src/sub/b.sql"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_conflict_variants_state_the_same_conflicts_as_the_pairs(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    variants = {}
+    for r in profiling.contractor_conflict_variants(spark, root).collect():
+        variants.setdefault(r["contractor"], set()).add((r["vat_number"], r["tax_code"]))
+        assert r["variants"] >= 2
+    pairs = {}
+    for r in profiling.contractor_conflict_pairs(spark, root).collect():
+        pairs.setdefault(r["contractor"], []).append(((r["vat_number_a"], r["tax_code_a"]),
+                                                      (r["vat_number_b"], r["tax_code_b"])))
+    assert set(variants) == set(pairs)
+    for name, members in variants.items():
+        assert sorted(pairs[name]) == sorted((x, y) for x in members for y in members if x != y)
