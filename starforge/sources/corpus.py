@@ -13,6 +13,9 @@ those files should be loaded as a table instead.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root`` (recursively)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
+    base = _root_path(root)
     relative = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + _quote(base), ".")
     return files.select(
         F.xxhash64(relative).alias("file_id"), relative.alias("path"),
@@ -28,5 +31,12 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"), "content")
 
 
+def _root_path(root: str) -> str:
+    """The path part of ``root`` as the file source reports it (a bare local path is made absolute)."""
+    parsed = urlparse(root)
+    path = parsed.path if parsed.scheme else os.path.abspath(root)
+    return path.rstrip("/")
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in text)

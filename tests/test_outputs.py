@@ -107,6 +107,8 @@ def test_corpus_from_a_directory_tree(spark):
                        "./venv/c.py": ("pass\n", None), "./notes.txt": ("text\n", None)}
     chosen = sorted(r["path"] for r in corpus.select_files(files).collect())
     assert chosen == ["./src/a.py", "./src/sub/b.sql"]
+    as_uri = sorted(r["path"] for r in read_corpus(spark, "file://" + root).collect())
+    assert as_uri == sorted(scanned)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
