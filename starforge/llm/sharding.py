@@ -12,14 +12,15 @@ of bounded size, and the numbers of rows in the buckets before are added.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import cut
 
 
-def interleave(rows: DataFrame, shards: int, key: str = "doc_id", source: str = "source", seed: int = 17,
-               rows_per_bucket: int = 100_000) -> DataFrame:
+def interleave(rows: DataFrame, shards: int, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
     """``rows`` with the columns ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in its shard).
 
     Give it narrow rows: keys and what the shard writer needs, not texts. Rows
@@ -31,7 +32,7 @@ def interleave(rows: DataFrame, shards: int, key: str = "doc_id", source: str =
     tagged = cut(rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("row"), F.col(source).alias("source"),
                              F.xxhash64(F.lit(seed), F.col(key)).alias("mix")))
     total = tagged.count()
-    buckets = total // rows_per_bucket + 1
+    buckets = isqrt(total) + 1  # neither the buckets nor the rows of one are many
     tagged = tagged.withColumn("bucket", F.pmod("mix", F.lit(buckets)))
 
     of_source = Window.partitionBy("source")

@@ -1,8 +1,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
 from starforge.llm.exact_dedup import exact_duplicates
 from starforge.llm.sharding import interleave, write_shards
 from tests.llm.rows import ODD, documents
@@ -24,10 +22,9 @@ def test_exact_duplicates_without_rows_or_ids(spark):
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in got) == [(0, 0, True), (0, 9, False), (9, 9, True)]
 
 
-@pytest.mark.parametrize("per_bucket", [7, 100_000])
-def test_every_shard_holds_the_mixture(spark, per_bucket):
+def test_every_shard_holds_the_mixture(spark):
     rows = [(i, "", "en", None if i % 10 == 0 else "big" if i % 3 else "small") for i in range(1003)]
-    got = interleave(documents(spark, rows).select("doc_id", "source"), 8, rows_per_bucket=per_bucket).collect()
+    got = interleave(documents(spark, rows).select("doc_id", "source"), 8).collect()
     assert sorted(r.doc_id for r in got) == list(range(1003))
     slots, mixed, whole = defaultdict(list), defaultdict(Counter), Counter(r[3] for r in rows)
     for r in got:
