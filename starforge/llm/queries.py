@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import exact_dedup, packing, secret_scan, sharding
+from starforge.llm import decontaminate, exact_dedup, packing, secret_scan, sharding, simhash
 from starforge.llm.common import text_or_empty
 
 SHARDS = 24
@@ -39,6 +39,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         text(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of its shingles found there."""
+    return decontaminate.contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the document that stays of those with an equal text."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
@@ -51,3 +56,9 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.interleave(rows, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the smallest doc_id of its near-duplicate group."""
+    return simhash.near_duplicates(table(spark, folder, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
