@@ -1,4 +1,4 @@
-"""Near-duplicate names without comparing all pairs, and connected components.
+"""Near-duplicate names without comparing all pairs.
 
 Candidate pairs within edit distance ``k`` are found exactly by the deletion
 neighbourhood: if two strings are within ``k`` edits, deleting at most ``k``
@@ -6,10 +6,6 @@ characters from each yields a common string. Every name emits its deletion
 variants, names meet through an equi-join on a shared variant, and only those
 candidates are scored with ``levenshtein``. Word reorderings meet through an
 equi-join on the sorted word list.
-
-Connected components use label propagation: each node repeatedly takes the
-smallest label among itself and its neighbours until nothing changes. Each
-round is checkpointed to the shared checkpoint folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import ensure_checkpoint_dir
-
 
 def deletion_variants(s: Column, max_deletions: int = 2) -> Column:
     """All strings obtained from ``s`` by deleting at most ``max_deletions`` characters (1 or 2)."""
@@ -64,25 +58,3 @@ def near_duplicates(names: DataFrame, col: str, max_distance: int = 2) -> DataFr
         "name_a", "name_b", F.levenshtein(la, lb).alias("distance"),
         (sorted_words(la) == sorted_words(lb)).alias("reordered"))
     return scored.filter((la != lb) & (F.col("distance").between(1, max_distance) | F.col("reordered")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
-
-    ``nodes`` has ``node``; ``edges`` has ``a`` and ``b`` (undirected). Returns
-    ``node`` and ``component``.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), "component")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
-        settled = updated.join(labels.select("node", F.col("component").alias("_old")), "node").filter(
-            F.col("component") != F.col("_old")).isEmpty()
-        labels = updated
-        if settled:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")

@@ -16,7 +16,8 @@ from starforge.functions.text import is_blank, title_case
 from starforge.operators.audit import TOTAL_TYPE, column_profile, union_all
 from starforge.operators.cleansing import clean_names, prefix_strip
 from starforge.operators.dimensions import UNKNOWN_KEY, from_a
-from starforge.operators.similarity import connected_components, near_duplicates
+from starforge.operators.components import connected_components
+from starforge.operators.similarity import near_duplicates
 from starforge.plans.assignments import warehouse
 from starforge.sources.landing import FEED_A, FEED_B, landing_schema_report
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions.json import strict_json
 from starforge.operators.corpus import select_files
-from starforge.operators.similarity import connected_components, near_duplicates
+from starforge.operators.components import connected_components
+from starforge.operators.similarity import near_duplicates
 from starforge.plans import analysis, profiling
 from tests import brute
 
@@ -106,6 +107,9 @@ def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "c"), ("f", "g")], "a string, b string")
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "f", "g": "f"}
+    names = spark.range(150).selectExpr("lpad(id * 61 % 150, 3, '0') AS node", "lpad((id + 1) * 61 % 150, 3, '0') AS next")
+    links = names.filter("next != '000'").selectExpr("node AS a", "next AS b")
+    assert {r["component"] for r in connected_components(names, links).collect()} == {"000"}
 
 
 def test_selection_rules_on_invented_paths(spark):
