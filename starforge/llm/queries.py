@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontaminate, exact_dedup, packing, secret_scan, sharding, simhash
+from starforge.llm import decontaminate, exact_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
 from starforge.llm.common import text_or_empty
+from starforge.llm.labelled import held_out
 
 SHARDS = 24
+GOOD = 0.3
+TOXIC = 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +65,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the smallest doc_id of its near-duplicate group."""
     return simhash.near_duplicates(table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from ``labels.quality``."""
+    docs = table(spark, folder, "documents")
+    return judged(quality.score(docs, quality.train(docs, table(spark, folder, "labels"))), GOOD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from ``labels.toxic``."""
+    docs = table(spark, folder, "documents")
+    return judged(toxicity.score(docs, toxicity.train(docs, table(spark, folder, "labels"))), TOXIC)
