@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontaminate, exact_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
+from starforge.llm import decontaminate, exact_dedup, html_text, line_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
 from starforge.llm.common import text_or_empty
 from starforge.llm.labelled import held_out
 
@@ -81,3 +81,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from ``labels.toxic``."""
     docs = table(spark, folder, "documents")
     return judged(toxicity.score(docs, toxicity.train(docs, table(spark, folder, "labels"))), TOXIC)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    return html_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of lines that stood in an earlier one, and how many lines went."""
+    return line_dedup.without_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
