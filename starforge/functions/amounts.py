@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# An optional minus sign, digits, and optionally a point followed by digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# An optional minus sign, digits, and optionally a point followed by digits; no line break after them.
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 AMOUNT_TYPE = DecimalType(18, 2)
 

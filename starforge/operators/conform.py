@@ -38,7 +38,8 @@ def require(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def stamp(df: DataFrame, source_system: str, load_ts: dt.datetime) -> DataFrame:
-    """Add the constant lineage columns ``source_system`` and ``load_timestamp``."""
+    """Add the constant lineage columns ``source_system`` and ``load_timestamp``; a time without a zone is UTC."""
+    load_ts = load_ts if load_ts.tzinfo else load_ts.replace(tzinfo=dt.timezone.utc)
     return df.withColumns({
         "source_system": F.lit(source_system),
         "load_timestamp": F.lit(load_ts).cast("timestamp"),
@@ -57,32 +58,22 @@ def _staged_expr(feed: FeedSpec, name: str, dtype: str) -> Column:
     return c.cast(dtype).alias(name)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the input has fewer splits than that.
+def stage_feed(landing: DataFrame, feed: FeedSpec, load_ts: dt.datetime, row_ids: bool = True) -> DataFrame:
+    """Staged rows of one feed, in the shared staging schema; NULL row ids without ``row_ids``.
 
-    An unsplittable input (one file, one row group) would otherwise run all of
-    the staging expressions in a single task. A large input has many splits
-    and is left as it is, so it never pays for this shuffle.
+    Numbering reads the feed once more to count its rows, so only what puts row ids out should ask for it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def stage_feed(landing: DataFrame, feed: FeedSpec, load_ts: dt.datetime) -> DataFrame:
-    """Staged rows of one feed, in the shared staging schema."""
     kept = require(landing, feed.amount)
-    numbered = spread_if_narrow(dense_row_ids(kept, "row_id"))
+    numbered = dense_row_ids(kept, "row_id") if row_ids else kept.withColumn("row_id", F.lit(None).cast("long"))
     body = [_staged_expr(feed, n, t) for n, t in STAGED_SCHEMA if n not in ("row_id", "source_system", "load_timestamp")]
     staged = numbered.select(F.col("row_id"), *body)
     return stamp(staged, feed.source_system, load_ts)
 
 
-def stage_feeds(feeds: list[tuple[DataFrame, FeedSpec]], load_ts: dt.datetime) -> DataFrame:
+def stage_feeds(feeds: list[tuple[DataFrame, FeedSpec]], load_ts: dt.datetime, row_ids: bool = True) -> DataFrame:
     """Both feeds stacked; repeats stay, row ids restart per feed."""
     out = None
     for landing, feed in feeds:
-        staged = stage_feed(landing, feed, load_ts)
+        staged = stage_feed(landing, feed, load_ts, row_ids)
         out = staged if out is None else out.unionByName(staged)
     return out

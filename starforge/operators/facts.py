@@ -10,6 +10,8 @@ every feed B row) are split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str,
     The dimension must be unique on ``dim_on``; its unknown member is never a
     join target. Equality is plain ``=``, so a NULL never matches.
 
-    With ``spread`` (a column that varies across rows, such as a row id), rows
+    With ``spread`` (a column that varies across rows, such as a record id), rows
     whose natural key is NULL join on (true, that column) instead of NULL, so
     they hash across all shuffle partitions instead of landing in one task; the
     dimension side joins on (false, key), so they still never match.
@@ -78,23 +80,32 @@ def manager_keys(mapping: DataFrame, dim_manager: DataFrame) -> DataFrame:
     return mapping.join(members, "manager").select("manager_original", "manager_key")
 
 
-def integration_fact(staged: DataFrame, dims: dict, mapping: DataFrame, recodes: dict = CLASS_RECODES) -> DataFrame:
-    """One row per staged row with the keys of all seven dimensions."""
+#: Key of each lookup -> (dimension, natural key of the fact, natural key of the dimension).
+LOOKUPS = {
+    "unit_key": ("dim_unit", "unit", "unit"),
+    "class_key": ("dim_classification", "class_code", "class_code"),
+    "contractor_key": ("dim_contractor", "contractor", "contractor"),
+    "act_key": ("dim_act", "act_number", "act_number"),
+    "manager_key": ("dim_manager", "manager", "manager_original"),
+}
+
+
+def integration_fact(staged: DataFrame, dims: dict, mapping: Callable[[], DataFrame], recodes: dict = CLASS_RECODES,
+                     lookups: Sequence[str] = tuple(LOOKUPS)) -> DataFrame:
+    """One row per staged row with its date keys and the keys named in ``lookups``, by default all."""
     f = staged.select(
         "row_id", "id", "amount", "act_number", "act_year",
         F.col("class_code").alias("class_code_original"),
         recode("class_code", recodes).alias("class_code"),
         "unit", "start_date", "end_date", "manager", "contractor", "source_system", "load_timestamp",
     )
-    f = lookup_key(f, dims["dim_unit"], "unit", "unit", "unit_key", spread="row_id")
-    f = lookup_key(f, dims["dim_classification"], "class_code", "class_code", "class_key", spread="row_id")
-    f = lookup_key(f, dims["dim_contractor"], "contractor", "contractor", "contractor_key", spread="row_id")
-    f = lookup_key(f, dims["dim_act"], "act_number", "act_number", "act_key", spread="row_id")
-    f = lookup_key(f, manager_keys(mapping, dims["dim_manager"]), "manager", "manager_original", "manager_key",
-                   spread="row_id")
+    for key in lookups:
+        name, natural, dim_natural = LOOKUPS[key]
+        dim = manager_keys(mapping(), dims[name]) if key == "manager_key" else dims[name]
+        f = lookup_key(f, dim, natural, dim_natural, key, spread="id")
     f = f.withColumns({
         "date_key": date_key("start_date", UNKNOWN_KEY),
         "date_key_end": date_key("end_date", UNKNOWN_KEY),
         "duration_days": duration_days("start_date", "end_date"),
     })
-    return f.select(*FACT_COLUMNS)
+    return f.select(*[c for c in FACT_COLUMNS if c not in LOOKUPS or c in lookups])

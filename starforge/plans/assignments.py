@@ -75,7 +75,7 @@ class AssignmentsWarehouse:
         self.feed_a = feed_a
         self.feed_b = feed_b
         self.aliases = aliases
-        self.load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
         self.config = config
         self.store = store.rstrip("/") if store else None
         self.stored_steps = stored_steps
@@ -110,10 +110,17 @@ class AssignmentsWarehouse:
     def staged(self) -> DataFrame:
         return self.keep("staged", stage_feeds([(self.feed_a, FEED_A), (self.feed_b, FEED_B)], self.load_ts))
 
+    @cached_property
+    def staged_values(self) -> DataFrame:
+        """The staged rows for steps that do not need row ids: the stored ones, or a plan that numbers nothing."""
+        if self.writer is not None or self.store is not None:
+            return self.staged
+        return stage_feeds([(self.feed_a, FEED_A), (self.feed_b, FEED_B)], self.load_ts, row_ids=False)
+
     # dimensions ------------------------------------------------------------
     @cached_property
     def manager_cleansing(self) -> DataFrame:
-        return cleansing.manager_cleansing(self.staged, self.aliases, self.config)
+        return cleansing.manager_cleansing(self.staged_values, self.aliases, self.config)
 
     @cached_property
     def manager_mapping(self) -> DataFrame:
@@ -122,20 +129,24 @@ class AssignmentsWarehouse:
     @cached_property
     def dims(self) -> dict:
         builders = {
-            "dim_act": lambda: dimensions.dim_act(self.staged),
-            "dim_classification": lambda: dimensions.dim_classification(self.staged),
-            "dim_unit": lambda: dimensions.dim_unit(self.staged),
-            "dim_contractor": lambda: dimensions.dim_contractor(self.staged),
+            "dim_act": lambda: dimensions.dim_act(self.staged_values),
+            "dim_classification": lambda: dimensions.dim_classification(self.staged_values),
+            "dim_unit": lambda: dimensions.dim_unit(self.staged_values),
+            "dim_contractor": lambda: dimensions.dim_contractor(self.staged_values),
             "dim_manager": lambda: dimensions.dim_manager(self.manager_cleansing),
-            "dim_start_date": lambda: dimensions.dim_start_date(self.staged),
-            "dim_end_date": lambda: dimensions.dim_end_date(self.staged),
+            "dim_start_date": lambda: dimensions.dim_start_date(self.staged_values),
+            "dim_end_date": lambda: dimensions.dim_end_date(self.staged_values),
         }
         return _LazyTables({name: (lambda n=name, b=b: self.keep(n, b())) for name, b in builders.items()})
 
     # fact and mart ---------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return self.keep("fact", facts.integration_fact(self.staged, self.dims, self.manager_mapping))
+        return self.keep("fact", facts.integration_fact(self.staged, self.dims, lambda: self.manager_mapping))
+
+    def fact_with(self, *keys: str) -> DataFrame:
+        """The fact without row ids and with these dimension keys only; nothing else is looked up or stored."""
+        return facts.integration_fact(self.staged_values, self.dims, lambda: self.manager_mapping, lookups=keys).drop("row_id")
 
     @cached_property
     def mart_fact(self) -> DataFrame:
@@ -150,9 +161,9 @@ class AssignmentsWarehouse:
 def warehouse(spark: SparkSession, root: str, lazy: bool = False, **kwargs) -> AssignmentsWarehouse:
     """The load over the landing tables in ``root``.
 
-    By default the staged feeds and the fact are written to a fresh run folder
-    (jobs built on the fact read them many times). ``lazy`` keeps every step a
-    plan, which suits jobs that read the staged rows once and never build the fact.
+    By default the staged feeds and the fact are written to a fresh run folder,
+    for jobs that check or publish the whole load and read them many times.
+    ``lazy`` keeps every step a plan, for jobs that need a part of it.
     """
     if not lazy:
         kwargs.setdefault("store", new_run_dir(spark, "load"))

@@ -24,8 +24,8 @@ from starforge.operators import audit
 from starforge.operators.dimensions import ordered
 from starforge.operators.mart import DIMENSION_KEYS, prune, publish_fact
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts
-from starforge.session import work_dir
-from starforge.sources.tables import POINTER, publish_pointer, published_run
+from starforge.session import new_run_dir, work_dir
+from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run
 
 # Integration-layer table names of the load steps.
 STEP_TABLES = {"staged": "staged_feeds", "manager_mapping": "manager_mapping", "fact": "fact_assignments",
@@ -60,6 +60,11 @@ class WarehouseRun:
     def publish(self) -> None:
         publish_pointer(self.spark, self.warehouse_dir, self.run_name)
 
+    def remove(self) -> None:
+        """Delete what this run has written, unless it is the published one."""
+        if published_run(self.spark, self.warehouse_dir) != self.run_name:
+            delete_folder(self.spark, f"{self.warehouse_dir}/{self.run_name}")
+
 
 def _ordered_calendar(name: str, df: DataFrame) -> DataFrame:
     """Calendars are published in date order; they hold one row per observed date, a bounded set."""
@@ -69,12 +74,15 @@ def _ordered_calendar(name: str, df: DataFrame) -> DataFrame:
 
 
 def run_load(spark: SparkSession, root: str, warehouse_dir: str, load_ts: dt.datetime | None = None,
-             stop_after: int | None = None) -> DataFrame:
+             stop_after: int | None = None, runs: list[WarehouseRun] | None = None) -> DataFrame:
     """Rebuild both layers from the landing tables in ``root`` and publish them together.
 
-    Returns one row per written table: layer, table_name, row_count.
+    Returns one row per written table: layer, table_name, row_count. The run is
+    added to ``runs``, through which the caller can remove it once it is superseded.
     """
     run = WarehouseRun(spark, warehouse_dir, stop_after)
+    if runs is not None:
+        runs.append(run)
     wh = AssignmentsWarehouse.from_dir(
         spark, root, load_ts=load_ts, stored_steps=tuple(STEP_TABLES),
         writer=lambda step, df: run.write(INTEGRATION, STEP_TABLES[step], df))
@@ -127,4 +135,25 @@ def warehouse_restart(spark: SparkSession, root: str) -> DataFrame:
     return run_load(spark, root, warehouse_dir)
 
 
-__all__ = ["POINTER", "run_load", "read_layer_table", "assignments_warehouse_load", "warehouse_restart"]
+def warehouse_run_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Publish two complete runs, with a stopped one between them, and remove all but the current run.
+
+    Returns one row per stored table: layer, table_name, stored_copies, row_count.
+    Readers of the current run notice nothing, and only runs of this call are removed.
+    """
+    warehouse_dir, runs = new_run_dir(spark, "expiring_warehouse"), []
+    run_load(spark, root, warehouse_dir, runs=runs)
+    try:
+        run_load(spark, root, warehouse_dir, stop_after=3, runs=runs)
+    except LoadStopped:
+        pass
+    run_load(spark, root, warehouse_dir, runs=runs)
+    for run in runs:
+        run.remove()
+    tables = sorted({(layer, table) for run in runs for layer, table, _ in run.counts})
+    stored = [(layer, table, sum(folder_exists(spark, run.path(layer, table)) for run in runs),
+               read_layer_table(spark, warehouse_dir, layer, table).count()) for layer, table in tables]
+    return spark.createDataFrame(stored, "layer string, table_name string, stored_copies bigint, row_count bigint")
+
+
+__all__ = ["POINTER", "run_load", "warehouse_run_expiry", "read_layer_table", "assignments_warehouse_load", "warehouse_restart"]

@@ -35,7 +35,7 @@ def landing_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 def act_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct feed A acts under act number alone and under (act number, year)."""
-    staged = warehouse(spark, root, lazy=True).staged
+    staged = warehouse(spark, root, lazy=True).staged_values
     pairs = (staged.filter(from_a() & F.col("act_number").isNotNull())
              .select("act_number", "act_year").distinct())
     per_act = pairs.groupBy("act_number").agg(_count().alias("_pairs"))
@@ -57,7 +57,7 @@ def _contractor_variants(staged: DataFrame) -> DataFrame:
 
 def contractor_variant_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (contractor, VAT, tax code) variants against distinct contractor names."""
-    per_name = _contractor_variants(warehouse(spark, root, lazy=True).staged).groupBy("contractor").agg(_count().alias("_v"))
+    per_name = _contractor_variants(warehouse(spark, root, lazy=True).staged_values).groupBy("contractor").agg(_count().alias("_v"))
     return per_name.agg(
         F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("variants"), _count().alias("keys"),
         F.count_if(F.col("_v") > 1).alias("inconsistent_keys"))
@@ -70,7 +70,7 @@ def contractor_conflict_pairs(spark: SparkSession, root: str) -> DataFrame:
     splits a dominant contractor's partition across tasks.
     """
     wh = warehouse(spark, root, lazy=True)
-    variants = _contractor_variants(wh.staged).filter(F.col("contractor").isNotNull())
+    variants = _contractor_variants(wh.staged_values).filter(F.col("contractor").isNotNull())
     a = variants.select("contractor", F.col("vat_number").alias("vat_number_a"), F.col("tax_code").alias("tax_code_a"))
     b = variants.select(F.col("contractor").alias("_cb"), F.col("vat_number").alias("vat_number_b"),
                         F.col("tax_code").alias("tax_code_b"))
@@ -93,7 +93,7 @@ def contractor_conflict_variants(spark: SparkSession, root: str) -> DataFrame:
     dominant contractor is never gathered into one task.
     """
     wh = warehouse(spark, root, lazy=True)
-    variants = _contractor_variants(wh.staged).filter(F.col("contractor").isNotNull())
+    variants = _contractor_variants(wh.staged_values).filter(F.col("contractor").isNotNull())
     counts = variants.groupBy(F.col("contractor").alias("_cn")).agg(_count().alias("variants")).filter(
         F.col("variants") >= 2)
     kept = wh.dims["dim_contractor"].filter(F.col("contractor_key") != UNKNOWN_KEY).select(
@@ -109,7 +109,7 @@ def cross_feed_act_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Acts numbered in both feeds: rows and distinct years per feed, and the year kept."""
     wh = warehouse(spark, root, lazy=True)
     a = from_a()
-    acts = wh.staged.filter(F.col("act_number").isNotNull()).groupBy("act_number").agg(
+    acts = wh.staged_values.filter(F.col("act_number").isNotNull()).groupBy("act_number").agg(
         F.count_if(a).alias("rows_a"), F.count_if(~a).alias("rows_b"),
         F.array_sort(F.collect_set(F.when(a, F.col("act_year")))).alias("years_a"),
         F.array_sort(F.collect_set(F.when(~a, F.col("act_year")))).alias("years_b"))
@@ -123,7 +123,7 @@ def cross_feed_act_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def act_year_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Act numbers carrying two or more distinct years across both feeds."""
-    staged = warehouse(spark, root, lazy=True).staged
+    staged = warehouse(spark, root, lazy=True).staged_values
     acts = staged.filter(F.col("act_number").isNotNull()).groupBy("act_number").agg(
         F.array_sort(F.collect_set("act_year")).alias("years"), _count().alias("rows"),
         (F.max(from_a()).cast("int") + F.max(~from_a()).cast("int")).alias("sources"))
@@ -218,7 +218,7 @@ def manager_cleansing_trace(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_prefix_strip(spark: SparkSession, root: str, ignore_case: bool = True) -> DataFrame:
     """Older title removal: at most one leading title per staged manager name."""
-    staged = warehouse(spark, root, lazy=True).staged
+    staged = warehouse(spark, root, lazy=True).staged_values
     names = staged.filter(~is_blank(F.col("manager"))).select("manager").distinct()
     return prefix_strip(names, "manager", ignore_case=ignore_case).select("manager", "stripped")
 
@@ -234,7 +234,7 @@ def unit_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def alias_usage(spark: SparkSession, root: str) -> DataFrame:
     """How many originals and fact rows each alias of the correction list corrected."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     used = wh.manager_cleansing.filter(F.col("via") == "alias").select("manager_original", "alias_used")
     per_original = wh.fact.groupBy("manager").agg(_count().alias("_rows"))
     hits = used.join(per_original, F.col("manager_original") == F.col("manager"), "left").groupBy("alias_used").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import key_to_date
 from starforge.operators.audit import TOTAL_TYPE, union_all
 from starforge.operators.dimensions import UNKNOWN_KEY
+from starforge.operators.facts import LOOKUPS
 from starforge.operators.mart import DIMENSION_KEYS, star
 from starforge.plans.assignments import landing_amounts, warehouse
 from starforge.sources.landing import SOURCE_A, SOURCE_B
@@ -30,8 +31,8 @@ def _amount():
 
 def amount_by_unit_source(spark: SparkSession, root: str) -> DataFrame:
     """Assignments and total amount per unit member and source feed."""
-    wh = warehouse(spark, root)
-    per_key = wh.fact.groupBy("unit_key", "source_system").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with("unit_key").groupBy("unit_key", "source_system").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_unit"].select("unit_key", "unit"), "unit_key")
     return joined.groupBy("unit", "source_system").agg(
@@ -40,8 +41,8 @@ def amount_by_unit_source(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_by_start_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Assignments and amount per start year, quarter label and source, through the star schema."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("date_key", "source_system").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with().groupBy("date_key", "source_system").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_start_date"].select("date_key", "year", "quarter"), "date_key")
     return joined.groupBy("year", "quarter", "source_system").agg(
@@ -50,8 +51,8 @@ def amount_by_start_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_by_start_month(spark: SparkSession, root: str) -> DataFrame:
     """Assignments, amount and average amount per start month with its Italian name."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("date_key").agg(_count().alias("assignments"), F.sum("amount").alias("amount"))
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with().groupBy("date_key").agg(_count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_start_date"].select("date_key", "year", "month", "month_name"), "date_key")
     out = joined.groupBy("year", "month", "month_name").agg(
         F.sum("assignments").alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
@@ -60,8 +61,8 @@ def amount_by_start_month(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned manager: assignments, total amount and mean duration in days."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("manager_key").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with("manager_key").groupBy("manager_key").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"),
         F.sum("duration_days").alias("_dsum"), F.count("duration_days").alias("_dn"))
     joined = per_key.join(wh.dims["dim_manager"].select("manager_key", "manager", "source_system"), "manager_key")
@@ -72,8 +73,8 @@ def manager_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def contractor_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per contractor member: assignments, amount, first start and last end date."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("contractor_key").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with("contractor_key").groupBy("contractor_key").agg(
         _count().alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         F.min(F.when(F.col("date_key") != UNKNOWN_KEY, F.col("date_key"))).alias("_first"),
         F.max(F.when(F.col("date_key_end") != UNKNOWN_KEY, F.col("date_key_end"))).alias("_last"))
@@ -86,8 +87,8 @@ def contractor_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def duration_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Duration statistics per recoded class member."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("class_key").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with("class_key").groupBy("class_key").agg(
         _count().alias("assignments"), F.count("duration_days").alias("with_duration"),
         F.min("duration_days").alias("min_days"), F.max("duration_days").alias("max_days"),
         F.avg("duration_days").cast("double").alias("average_days"))
@@ -98,8 +99,8 @@ def duration_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 def act_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per act member: assignments, amount and number of distinct contractor keys."""
-    wh = warehouse(spark, root)
-    per_key = wh.mart_fact.groupBy("act_key").agg(
+    wh = warehouse(spark, root, lazy=True)
+    per_key = wh.fact_with("act_key", "contractor_key").groupBy("act_key").agg(
         _count().alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         F.count_distinct("contractor_key").alias("contractors"))
     members = wh.dims["dim_act"].select("act_key", "act_number", "act_year", "act_subject", "source_system")
@@ -114,7 +115,7 @@ def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
     pruned mart version (pruning removes only members no fact row uses), so
     the view joins the dimensions directly and skips the pruning pass.
     """
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, lazy=True)
     d = wh.dims
     out = wh.mart_fact.select("row_id", "source_system", "amount", "duration_days",
                               *[fk for fk, _ in DIMENSION_KEYS.values()])
@@ -138,8 +139,8 @@ def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
 
 def class_recode_impact(spark: SparkSession, root: str) -> DataFrame:
     """Rows and amount per source, original and recoded class code, with recoding and member flags."""
-    wh = warehouse(spark, root)
-    return wh.fact.groupBy("source_system", "class_code_original", "class_code").agg(
+    wh = warehouse(spark, root, lazy=True)
+    return wh.fact_with("class_key").groupBy("source_system", "class_code_original", "class_code").agg(
         F.max(F.col("class_key") != UNKNOWN_KEY).alias("has_member"),
         _count().alias("rows"), _amount().alias("amount"),
     ).select("source_system", "class_code_original", "class_code",
@@ -154,7 +155,7 @@ UNKNOWN_DIMENSIONS = [("act", "act_key"), ("classification", "class_key"), ("uni
 
 def unknown_member_usage(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows and amount under the unknown member, per dimension and source (14 rows)."""
-    fact = warehouse(spark, root).fact
+    fact = warehouse(spark, root, lazy=True).fact_with(*LOOKUPS)
     aggs = []
     entries = []
     for i, (dim, key) in enumerate(UNKNOWN_DIMENSIONS):
@@ -169,7 +170,7 @@ def unknown_member_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_lookup_values(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank natural values that found no dimension member, with their row counts."""
-    fact = warehouse(spark, root).fact
+    fact = warehouse(spark, root, lazy=True).fact_with(*LOOKUPS)
     lookups = [("unit", F.col("unit"), "unit_key"), ("classification", F.col("class_code"), "class_key"),
                ("contractor", F.col("contractor"), "contractor_key"),
                ("act", F.col("act_number").cast("string"), "act_key"), ("manager", F.col("manager"), "manager_key")]

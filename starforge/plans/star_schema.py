@@ -95,14 +95,13 @@ def integration_fact_load(spark: SparkSession, root: str) -> DataFrame:
 def data_mart_publish(spark: SparkSession, root: str) -> DataFrame:
     """Write the narrow fact and the seven pruned dimensions; return the written fact.
 
-    The integration fact and dimensions are written first, so pruning and the
-    mart fact read stored tables instead of recomputing the load.
+    The staged rows and the dimensions are written first, so that the fact and
+    the pruning read stored tables; each table is written once.
     """
-    wh = warehouse(spark, root)
     run = new_run_dir(spark, "data_mart")
-    dims = {name: write_table(df, f"{run}/integration/{name}") for name, df in wh.dims.items()}
-    fact = write_table(wh.fact, f"{run}/integration/fact_assignments")
-    mart_fact = write_table(publish_fact(fact), f"{run}/mart/fact_assignments")
+    wh = warehouse(spark, root, store=f"{run}/integration", stored_steps=("staged", *DIMENSION_KEYS))
+    dims = dict(wh.dims.items())
+    mart_fact = write_table(publish_fact(wh.fact), f"{run}/mart/fact_assignments")
     for name, df in prune_all(dims, mart_fact).items():
         write_table(df, f"{run}/mart/{name}")
     return mart_fact

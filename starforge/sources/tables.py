@@ -7,9 +7,9 @@ published one, by replacing a small pointer file. Readers resolve tables
 through that pointer, so they see either the previous complete run or the new
 one, never a half-written mix, and nothing from a stopped run.
 
-Run folders of superseded runs are left in place: the library deletes only
-what it created in the same run, so retention of old runs is an operator's
-decision.
+The library deletes only what it wrote itself in the same session: a superseded
+run can be removed through the object that wrote it. Runs of earlier sessions
+stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -38,6 +38,17 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    _, fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this session."""
+    _, fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """A small UTF-8 text file read through the cluster file system; None when absent."""
     jvm, fs, jpath = _fs(spark, path)

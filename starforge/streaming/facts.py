@@ -4,23 +4,24 @@ Each micro-batch of landing rows (both feeds) is staged, the dimensions are
 extended with the natural keys they have not seen yet, and the batch's fact
 rows are appended with their keys.
 
-State lives in the run folder as versioned tables, one version per batch:
-append-only key maps per dimension (natural key -> surrogate key), the
-manager mapping, and row-id counters per source. A batch reads the version of
-the previous batch and writes its own, then publishes it with a pointer swap;
-its fact rows go to a folder named after the batch id. Replaying a batch after
-a failure rewrites the same version and the same fact folder, so a restart
-neither loses nor repeats rows.
-
-Keys of existing members never change. A member is created the first time a
-row that qualifies for membership arrives (class codes and contractors only
-from feed A rows, as in the batch load), so a row that arrives before its
-member gets the unknown key -1, as it would have at that time.
+Every attempt at a batch writes to a fresh folder: its fact rows, the new
+members of each dimension with their attributes, new manager spellings, and row
+counts per source. A small pointer file lists the attempts that count, one for
+each batch, and is replaced last. An attempt reads only what earlier batches
+have published. So a batch that is replayed after a failure, even after its
+publication, gives the same rows and keys and takes the place of the first try.
+
+Keys of existing members never change, and attributes stay as the batch that
+brought the member had them. A member is created the first time a row that
+qualifies for membership arrives (class codes and contractors only from feed A
+rows, as in the batch load), so a row that arrives before its member gets the
+unknown key -1, as it would have at that time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,34 +31,45 @@ from starforge.functions.text import is_blank
 from starforge.operators.cleansing import CleansingConfig, clean_names
 from starforge.operators.conform import stage_feed
 from starforge.operators.dimensions import UNKNOWN_KEY, from_a
-from starforge.operators.facts import CLASS_RECODES, FACT_COLUMNS, FACT_SCHEMA, recode
+from starforge.operators.facts import CLASS_RECODES, FACT_COLUMNS, FACT_SCHEMA, lookup_key, recode
 from starforge.operators.keys import dense_ids
 from starforge.session import new_run_dir
 from starforge.sources.landing import FEED_A, FEED_B, read_table
 from starforge.sources.tables import publish_pointer, published_run
 from starforge.streaming.sources import read_table_stream
 
-# Lookup -> (natural key column of the staged rows, rows that may create a member).
-LOOKUPS = {
-    "unit": ("unit", None),
-    "classification": ("class_code", "a"),
-    "contractor": ("contractor", "a"),
-    "act": ("act_number", None),
+#: Dimension -> (key of the fact, natural key of the staged rows, whether only feed A makes members, attributes).
+MEMBERS = {
+    "unit": ("unit_key", "unit", False, ()),
+    "classification": ("class_key", "class_code", True, ("class_description",)),
+    "contractor": ("contractor_key", "contractor", True, ("vat_number", "tax_code")),
+    "act": ("act_key", "act_number", False, ("act_year", "act_subject")),
+    "manager": ("manager_key", "manager", False, ()),
 }
+TYPES = {"act_number": "bigint", "act_year": "int"}
 
 
-def _version(spark: SparkSession, state_dir: str, name: str, schema: str) -> DataFrame:
-    current = published_run(spark, state_dir)
-    if current is None:
+def members_schema(dimension: str) -> str:
+    key, natural, _, attributes = MEMBERS[dimension]
+    return ", ".join([f"{key} bigint", *(f"{c} {TYPES.get(c, 'string')}" for c in (natural, *attributes))])
+
+
+def published_attempts(spark: SparkSession, run_dir: str) -> list[str]:
+    """Folders of the attempts that count, a batch each, in order."""
+    return (published_run(spark, run_dir) or "").split()
+
+
+def read_parts(spark: SparkSession, run_dir: str, attempts: list[str], table: str, schema: str) -> DataFrame:
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{state_dir}/{current}/{name}")
+    return spark.read.schema(schema).parquet(*[f"{run_dir}/{a}/{table}" for a in attempts])
 
 
-def _extend(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """New members of ``candidates`` (column ``k``) numbered after the current maximum key."""
-    start = keys.agg(F.max("key")).first()[0] or 0
-    new = candidates.join(keys.select("k"), "k", "left_anti")
-    return dense_ids(new, ["k"], "_n").select("k", (F.lit(start) + F.col("_n")).alias("key"))
+def read_dimension(spark: SparkSession, run_dir: str, dimension: str) -> DataFrame:
+    """All members that the load has created so far, and the unknown member -1."""
+    schema = members_schema(dimension)
+    unknown = spark.createDataFrame([(UNKNOWN_KEY, *[None] * schema.count(","))], schema)
+    return unknown.unionByName(read_parts(spark, run_dir, published_attempts(spark, run_dir), dimension, schema))
 
 
 class FactAppender:
@@ -68,64 +80,55 @@ class FactAppender:
         self.aliases = aliases
         self.config = config
 
-    @property
-    def state_dir(self) -> str:
-        return f"{self.run_dir}/state"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        load_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        name = f"batch-{batch_id:012d}"
-        version = f"{self.state_dir}/{name}"
-        counters = _version(spark, self.state_dir, "counters", "source_system string, rows bigint")
+        earlier = [a for a in published_attempts(spark, self.run_dir) if int(a.split("-")[1]) < batch_id]
+        attempt = f"batch-{batch_id:012d}-{uuid.uuid4().hex}"
+
+        def before(table: str, schema: str) -> DataFrame:
+            return read_parts(spark, self.run_dir, earlier, table, schema)
+
+        def add(table: str, new: DataFrame) -> DataFrame:
+            new.write.parquet(f"{self.run_dir}/{attempt}/{table}")
+            return spark.read.schema(new.schema).parquet(f"{self.run_dir}/{attempt}/{table}")
+
+        def members(dimension: str, rows: DataFrame) -> DataFrame:
+            """All members once those that ``rows`` bring are added."""
+            key, natural, _, attributes = MEMBERS[dimension]
+            known = before(dimension, members_schema(dimension))
+            last = known.agg(F.max(key)).first()[0] or 0
+            found = rows.filter(F.col(natural).isNotNull()).select(natural, *attributes).distinct().groupBy(natural).agg(
+                F.lit(None).alias("_"), *[F.max(c).alias(c) for c in attributes]).drop("_")
+            new = dense_ids(found.join(known.select(natural), natural, "left_anti"), [natural], "_n")
+            return known.unionByName(add(dimension, new.select((F.col("_n") + last).alias(key), natural, *attributes)))
+
+        load_ts = dt.datetime.now(dt.timezone.utc)
         a = batch.filter(F.col("_feed") == "a").select(*FEED_A.schema.fieldNames())
         b = batch.filter(F.col("_feed") == "b").select(*FEED_B.schema.fieldNames())
+        counts = before("counts", "source_system string, rows bigint").groupBy("source_system").agg(F.sum("rows").alias("rows"))
         staged = stage_feed(a, FEED_A, load_ts).unionByName(stage_feed(b, FEED_B, load_ts))
-        staged = staged.join(F.broadcast(counters), "source_system", "left").withColumn(
+        staged = staged.join(F.broadcast(counts), "source_system", "left").withColumn(
             "row_id", F.col("row_id") + F.coalesce(F.col("rows"), F.lit(0))).drop("rows")
         # A reliable checkpoint pins the batch's staged rows and row ids for every use below.
         staged = staged.checkpoint(eager=True)
-        fact = staged.select(
-            "row_id", "id", "amount", "act_number", "act_year", F.col("class_code").alias("class_code_original"),
-            recode("class_code", CLASS_RECODES).alias("class_code"), "unit", "start_date", "end_date", "manager",
-            "contractor", "source_system", "load_timestamp")
-        for lookup, (col, members_from) in LOOKUPS.items():
-            keys = _version(spark, self.state_dir, lookup, f"k {staged.schema[col].dataType.simpleString()}, key bigint")
-            rows = staged.filter(from_a()) if members_from == "a" else staged
-            candidates = rows.filter(F.col(col).isNotNull()).select(F.col(col).alias("k")).distinct()
-            keys = keys.unionByName(_extend(keys, candidates))
-            keys.write.mode("overwrite").parquet(f"{version}/{lookup}")
-            keys = spark.read.parquet(f"{version}/{lookup}")
-            key_col = {"unit": "unit_key", "classification": "class_key", "contractor": "contractor_key",
-                       "act": "act_key"}[lookup]
-            fact = fact.join(keys.select(F.col("k").alias(f"_{lookup}"), F.col("key").alias(key_col)),
-                             F.col(col) == F.col(f"_{lookup}"), "left").drop(f"_{lookup}")
-        mapping = _version(spark, self.state_dir, "manager_mapping", "manager_original string, manager string")
+        add("counts", staged.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows")))
+
+        fact = staged.withColumn("class_code_original", F.col("class_code")).withColumn("class_code", recode("class_code", CLASS_RECODES))
+        for dimension, (key, natural, only_a, _) in MEMBERS.items():
+            if dimension != "manager":
+                fact = lookup_key(fact, members(dimension, staged.filter(from_a()) if only_a else staged), natural, natural, key, spread="id")
+        spellings = before("manager_mapping", "manager_original string, manager string")
         originals = staged.filter(~is_blank(F.col("manager"))).select("manager").distinct().join(
-            mapping.select(F.col("manager_original").alias("manager")), "manager", "left_anti")
-        cleaned = clean_names(originals, "manager", self.aliases, self.config).select(
-            F.col("manager").alias("manager_original"), F.col("cleaned").alias("manager"))
-        mapping = mapping.unionByName(cleaned)
-        mapping.write.mode("overwrite").parquet(f"{version}/manager_mapping")
-        mapping = spark.read.parquet(f"{version}/manager_mapping")
-        managers = _version(spark, self.state_dir, "manager", "k string, key bigint")
-        managers = managers.unionByName(_extend(managers, mapping.select(F.col("manager").alias("k")).distinct()))
-        managers.write.mode("overwrite").parquet(f"{version}/manager")
-        managers = spark.read.parquet(f"{version}/manager")
-        manager_keys = mapping.join(managers.withColumnRenamed("k", "manager"), "manager").select(
-            F.col("manager_original").alias("_mo"), F.col("key").alias("manager_key"))
-        fact = fact.join(manager_keys, F.col("manager") == F.col("_mo"), "left").drop("_mo")
-        fact = fact.withColumns({
-            **{k: F.coalesce(F.col(k), F.lit(UNKNOWN_KEY)).cast("long")
-               for k in ("unit_key", "class_key", "contractor_key", "act_key", "manager_key")},
+            spellings.select(F.col("manager_original").alias("manager")), "manager", "left_anti")
+        spellings = spellings.unionByName(add("manager_mapping", clean_names(originals, "manager", self.aliases, self.config).select(
+            F.col("manager").alias("manager_original"), F.col("cleaned").alias("manager"))))
+        keys = spellings.join(members("manager", spellings), "manager").select("manager_original", "manager_key")
+        fact = lookup_key(fact, keys, "manager", "manager_original", "manager_key", spread="id")
+        add("fact", fact.withColumns({
             "date_key": date_key("start_date", UNKNOWN_KEY), "date_key_end": date_key("end_date", UNKNOWN_KEY),
             "duration_days": duration_days("start_date", "end_date"),
-        })
-        fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.run_dir}/fact/{name}")
-        new_counts = counters.unionByName(staged.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))).groupBy(
-            "source_system").agg(F.sum("rows").alias("rows"))
-        new_counts.write.mode("overwrite").parquet(f"{version}/counters")
-        publish_pointer(spark, self.state_dir, name)
+        }).select(*FACT_COLUMNS))
+        publish_pointer(spark, self.run_dir, "\n".join([*earlier, attempt]))
 
 
 def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,9 +146,9 @@ def stream_fact_append(spark: SparkSession, root: str, run_dir: str | None = Non
     query = (landing_stream(spark, root).writeStream.option("checkpointLocation", f"{run}/checkpoint")
              .foreachBatch(appender).trigger(availableNow=True).start())
     query.awaitTermination()
-    if published_run(spark, appender.state_dir) is None:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.option("basePath", f"{run}/fact").parquet(f"{run}/fact/batch-*").select(*FACT_COLUMNS)
+    return read_facts(spark, run)
 
 
-__all__ = ["stream_fact_append", "FactAppender"]
+def read_facts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Every fact row appended so far."""
+    return read_parts(spark, run_dir, published_attempts(spark, run_dir), "fact", FACT_SCHEMA)

@@ -8,6 +8,8 @@ pointer swap per batch, so a stop and a restart neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,8 +72,8 @@ def totals_stream(spark: SparkSession, root: str) -> DataFrame:
 def publish_snapshots(out_dir: str):
     """foreachBatch function writing each batch's full result and publishing it."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        name = f"batch-{batch_id:012d}-{uuid.uuid4().hex}"  # a replay must not touch what readers read
+        batch.write.parquet(f"{out_dir}/{name}")
         publish_pointer(batch.sparkSession, out_dir, name)
     return write
 

@@ -27,7 +27,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str, schema: StructT
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table with a declared schema."""
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
+    # A file counts however old it is when it arrives; by default a week's age would make it vanish.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):

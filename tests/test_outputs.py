@@ -87,30 +87,6 @@ def test_approximate_distinct_counts_stay_within_five_percent(spark, sf001):
             assert abs(r["distinct_approx"] - exact) <= 0.05 * exact and (r["distinct_approx"] == 0) == (exact == 0)
 
 
-def test_corpus_from_a_directory_tree(spark):
-    from starforge.sources.corpus import read_corpus
-    root = tempfile.mkdtemp(prefix="corpus-")
-    # Invented files for the test: CRLF endings, an invalid byte, a skipped folder.
-    os.makedirs(os.path.join(root, "src", "sub"))
-    os.makedirs(os.path.join(root, "venv"))
-    with open(os.path.join(root, "src", "a.py"), "wb") as fh:
-        fh.write(b"x = 1\r\ny = 2\r\n")
-    with open(os.path.join(root, "src", "sub", "b.sql"), "wb") as fh:
-        fh.write(b"select 1;\xff\n")
-    with open(os.path.join(root, "venv", "c.py"), "wb") as fh:
-        fh.write(b"pass\n")
-    with open(os.path.join(root, "notes.txt"), "wb") as fh:
-        fh.write(b"text\n")
-    files = read_corpus(spark, root)
-    scanned = {r["path"]: (r["text"], r["error"]) for r in corpus.scan_corpus(files).collect()}
-    assert scanned == {"./src/a.py": ("x = 1\ny = 2\n", None), "./src/sub/b.sql": ("select 1;\n", "invalid utf-8"),
-                       "./venv/c.py": ("pass\n", None), "./notes.txt": ("text\n", None)}
-    chosen = sorted(r["path"] for r in corpus.select_files(files).collect())
-    assert chosen == ["./src/a.py", "./src/sub/b.sql"]
-    as_uri = sorted(r["path"] for r in read_corpus(spark, "file://" + root).collect())
-    assert as_uri == sorted(scanned)
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_conflict_variants_state_the_same_conflicts_as_the_pairs(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)

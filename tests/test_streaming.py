@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -28,8 +29,15 @@ def _split_copy(spark, src_root, dst_root, table, parts, first):
         for name in names:
             os.rename(os.path.join(staging, name), os.path.join(target, name))
 
+    def move_old():
+        """The later parts carry an old modification time, as files copied from an archive do."""
+        month_ago = time.time() - 30 * 86400
+        for name in files[first:]:
+            os.utime(os.path.join(staging, name), (month_ago, month_ago))
+        move(files[first:])
+
     move(files[:first])
-    return lambda: move(files[first:])
+    return move_old
 
 
 def test_audit_and_totals_survive_a_restart(spark, sf001):
@@ -98,3 +106,30 @@ def test_fact_append_over_two_batches(spark, sf001):
     # A key never names two different members.
     assert got.filter("unit_key > 0").groupBy("unit_key").agg(F.count_distinct("unit").alias("u")).filter(
         "u > 1").count() == 0
+    _star_joins(spark, run, got)
+
+
+def _star_joins(spark, run, fact):
+    """Every fact key has a member, so joining the dimensions loses no row."""
+    joined = fact
+    for dimension, (key, natural, _, attributes) in facts.MEMBERS.items():
+        members = facts.read_dimension(spark, run, dimension)
+        assert members.columns == [key, natural, *attributes] and members.count() == members.select(key).distinct().count()
+        joined = joined.join(members.select(key), key)
+    assert joined.count() == fact.count()
+
+
+def test_replayed_batch_changes_nothing(spark, sf0001):
+    aliases = spark.read.parquet(os.path.join(sf0001, "manager_aliases.parquet"))
+    a = spark.read.parquet(os.path.join(sf0001, "collab_assignments.parquet")).withColumn("_feed", F.lit("a"))
+    b = spark.read.parquet(os.path.join(sf0001, "conferred_assignments.parquet")).withColumn("_feed", F.lit("b"))
+    rows = a.unionByName(b, allowMissingColumns=True)
+    once, twice = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="twice-")
+    for run, repeats in ((once, 1), (twice, 2)):
+        appender = facts.FactAppender(run, aliases)
+        for batch_id, part in enumerate((rows.filter("id % 2 = 0"), rows.filter("id % 2 = 1"))):
+            for _ in range(repeats):
+                appender(part, batch_id)
+    _same(facts.read_facts(spark, once).drop("load_timestamp"), facts.read_facts(spark, twice).drop("load_timestamp"))
+    for dimension in facts.MEMBERS:
+        _same(facts.read_dimension(spark, once, dimension), facts.read_dimension(spark, twice, dimension))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.json import strict_json
 from starforge.operators.corpus import select_files
 from starforge.operators.components import connected_components
+from starforge.operators.replies import with_sections
 from starforge.operators.similarity import near_duplicates
 from starforge.plans import analysis, profiling
 from tests import brute
@@ -26,8 +27,32 @@ def test_resolve_analysis_matches_rules(spark, folder):
                           list(r["recommended_documentation"]))
            for r in analysis.resolve_analysis(spark, folder).collect()}
     assert set(got) == set(expected)
-    bad = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
+    free = {k: v[1] for k, v in expected.items() if v[0] == "free text"}
+    bad = [(k, got[k], expected[k]) for k in expected if k not in free and got[k] != expected[k]]
     assert not bad, bad[:3]
+    for k, content in free.items():
+        assert got[k][0] == "sections" or got[k] == ("raw", "Raw response:\n" + content, [], [])
+    split = {r["file_id"]: r for r in analysis.split_sections(spark, folder).collect()}
+    assert set(split) == set(free)
+    assert all(got[k][1:] == tuple(split[k])[2:] for k in free if got[k][0] == "sections")
+
+
+# Replies made up for the test: text, explanation, exercises, documentation.
+FREE_TEXT = [
+    ("It adds.\n\nExercises:\n- one\n * two *\n\nDocumentation\nA guide", "It adds.", ["one", "two"], ["A guide"]),
+    ("  2. Try\r\n-- x\r3. Read\r\n\t\r\nhttp://a.example - ", "", ["x"], ["http://a.example"]),
+    ("first\nSUGGESTED EXERCISES\na\nexercises again\nb\nexercises\n", "first", ["b"], []),
+    ("Documentation\nd\n2.\ne\n3.\nf\ng", "", ["e"], ["f", "g"]),
+    ("1. one\n\n two \n", "1. one\n\n two", [], []),
+    (" \n\t\n", "", [], []),
+    ("exercises\n---\n", "", [""], []),
+]
+
+
+def test_free_text_is_split_at_headings(spark):
+    df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(FREE_TEXT)], "i int, content string")
+    got = {r["i"]: (r["ss_explanation"], r["ss_exercises"], r["ss_documentation"]) for r in with_sections(df).collect()}
+    assert got == {i: row[1:] for i, row in enumerate(FREE_TEXT)}
 
 
 def test_attach_status_matches_rules(spark, folder):
@@ -54,7 +79,8 @@ def test_corpus_scan_matches_python_decoding(spark, folder):
 
 def test_report_blocks_follow_resolved_records(spark, folder):
     rows = analysis.analysis_report_build(spark, folder).collect()
-    resolved = brute.resolve(folder)
+    resolved = {r["file_id"]: (r["tier"], r["code_explanation"], r["suggested_exercises"], r["recommended_documentation"])
+                for r in analysis.resolve_analysis(spark, folder).collect()}
     names = {f["file_id"]: f["name"] for f in brute.selected_files(folder)}
     for r in rows:
         tier, expl, ex, doc = resolved[r["file_id"]]

@@ -10,9 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.functions.amounts import is_well_formed
+from starforge.operators.conform import stamp
+from starforge.plans import load, star_schema
 from starforge.operators.keys import dense_ids, dense_row_ids
 from starforge.operators.quality import CODE_DATE_ORDER, CODE_MISSING_AMOUNT, CODE_MISSING_MANAGER
-from starforge.plans import load
 from starforge.plans.assignments import AssignmentsWarehouse
 from starforge.sources.landing import COLLAB_SCHEMA, CONFERRED_SCHEMA, SOURCE_A, SOURCE_B
 from starforge.sources.tables import published_run
@@ -202,3 +204,23 @@ def test_only_in_keeps_secondary_keys_the_primary_lacks(spark):
     got = sorted(((r["k"] is None, r["k"] or 0), r["v"]) for r in only_in(secondary, primary, ["k"]).collect())
     # The NULL-keyed row is kept: NULL never equals a primary key, not even the primary's NULL.
     assert got == [((False, 3), "b"), ((False, 3), "d"), ((True, 0), "c")]
+
+
+def test_only_the_current_run_stays_in_storage(spark, sf0001):
+    loaded = {(r["layer"], r["table_name"]): r["row_count"] for r in load.assignments_warehouse_load(spark, sf0001).collect()}
+    rows = load.warehouse_run_expiry(spark, sf0001).collect()
+    assert {(r["layer"], r["table_name"]): r["row_count"] for r in rows} == loaded
+    assert len(rows) == 21 and all(r["stored_copies"] == 1 for r in rows)
+
+
+def test_load_time_and_amounts(spark):
+    frame = spark.createDataFrame([("12.50\n",), ("12.50",)], "amount string")
+    assert [r[0] for r in frame.select(is_well_formed("amount")).collect()] == [False, True]
+    moment = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=3)))
+    for given in (moment, moment.astimezone(dt.timezone.utc).replace(tzinfo=None)):
+        assert stamp(frame, "x", given).selectExpr("CAST(load_timestamp AS string)").first()[0] == "2026-01-01 09:00:00"
+
+
+def test_calendar_reads_each_feed_once(spark, sf0001):
+    plan = star_schema.dim_start_date(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 4  # each feed for the members and for the counts of the numbering
