@@ -101,9 +101,9 @@ def trigram_query(pattern: str) -> Query:
 
 def postings(docs: DataFrame, id_col: str, text_col: str, vocabulary: list[str]) -> DataFrame:
     """The inverted index: a row (trigram, id) for each trigram of ``vocabulary`` that a text holds."""
-    low = F.lower(text_or_empty(text_col))
-    held = F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in vocabulary])
-    return docs.select(F.col(id_col).alias("id"), F.explode(F.array_compact(held)).alias("trigram"))
+    folded = docs.select(F.col(id_col).alias("id"), F.lower(text_or_empty(text_col)).alias("low"))
+    held = F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in vocabulary])
+    return folded.select("id", F.explode(F.array_compact(held)).alias("trigram"))
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
