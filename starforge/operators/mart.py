@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,18 @@ DIMENSION_KEYS = {
 }
 
 
+@dataclass(frozen=True)
+class Mart:
+    """A written data mart: its fact, and its dimensions by table name. Reports read it like a load in progress."""
+
+    fact: DataFrame
+    dims: dict[str, DataFrame]
+
+    def fact_with(self, *keys: str) -> DataFrame:
+        """The fact; it has every dimension key already."""
+        return self.fact
+
+
 def publish_fact(fact: DataFrame, cols=MART_FACT_COLUMNS) -> DataFrame:
     return fact.select(*cols)
 

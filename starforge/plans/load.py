@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import audit
 from starforge.operators.dimensions import ordered
-from starforge.operators.mart import DIMENSION_KEYS, prune, publish_fact
+from starforge.operators.mart import DIMENSION_KEYS, Mart, prune, publish_fact
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts
 from starforge.session import new_run_dir, work_dir
 from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run
@@ -108,6 +108,15 @@ def read_layer_table(spark: SparkSession, warehouse_dir: str, layer: str, table:
     return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{run}/{layer}/{table}")
 
 
+def published_mart(spark: SparkSession, warehouse_dir: str) -> Mart | None:
+    """The mart of the published run, for reports; None when no run has been published."""
+    run = published_run(spark, warehouse_dir)
+    if run is None:
+        return None
+    read = lambda table: spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{run}/{DWH}/{table}")
+    return Mart(read("fact_assignments"), {name: read(name) for name in DIMENSION_KEYS})
+
+
 def default_warehouse_dir(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/assignments_warehouse"
 
@@ -156,4 +165,4 @@ def warehouse_run_expiry(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(stored, "layer string, table_name string, stored_copies bigint, row_count bigint")
 
 
-__all__ = ["POINTER", "run_load", "warehouse_run_expiry", "read_layer_table", "assignments_warehouse_load", "warehouse_restart"]
+__all__ = ["POINTER", "run_load", "warehouse_run_expiry", "read_layer_table", "published_mart", "assignments_warehouse_load", "warehouse_restart"]

@@ -5,6 +5,9 @@ partial aggregation, one small row per key) and only then joins the
 dimension. Joining the aggregated fact to a dimension keeps exactly the
 members the fact uses, which is the pruned mart dimension, so reports read
 the same members the data mart publishes without a separate pruning pass.
+
+The management reports also take a published ``mart``; then they read its
+tables and leave the landing feeds alone.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ from starforge.functions.dates import key_to_date
 from starforge.operators.audit import TOTAL_TYPE, union_all
 from starforge.operators.dimensions import UNKNOWN_KEY
 from starforge.operators.facts import LOOKUPS
-from starforge.operators.mart import DIMENSION_KEYS, star
+from starforge.operators.mart import DIMENSION_KEYS, Mart, star
 from starforge.plans.assignments import landing_amounts, warehouse
+from starforge.plans.star_schema import publish_mart
+from starforge.session import new_run_dir
 from starforge.sources.landing import SOURCE_A, SOURCE_B
+from starforge.sources.tables import write_table
 
 
 def _count():
@@ -29,9 +35,9 @@ def _amount():
     return F.sum("amount").cast(TOTAL_TYPE)
 
 
-def amount_by_unit_source(spark: SparkSession, root: str) -> DataFrame:
+def amount_by_unit_source(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Assignments and total amount per unit member and source feed."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with("unit_key").groupBy("unit_key", "source_system").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_unit"].select("unit_key", "unit"), "unit_key")
@@ -39,9 +45,9 @@ def amount_by_unit_source(spark: SparkSession, root: str) -> DataFrame:
         F.sum("assignments").alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
 
 
-def amount_by_start_quarter(spark: SparkSession, root: str) -> DataFrame:
+def amount_by_start_quarter(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Assignments and amount per start year, quarter label and source, through the star schema."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with().groupBy("date_key", "source_system").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_start_date"].select("date_key", "year", "quarter"), "date_key")
@@ -49,9 +55,9 @@ def amount_by_start_quarter(spark: SparkSession, root: str) -> DataFrame:
         F.sum("assignments").alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
 
 
-def amount_by_start_month(spark: SparkSession, root: str) -> DataFrame:
+def amount_by_start_month(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Assignments, amount and average amount per start month with its Italian name."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with().groupBy("date_key").agg(_count().alias("assignments"), F.sum("amount").alias("amount"))
     joined = per_key.join(wh.dims["dim_start_date"].select("date_key", "year", "month", "month_name"), "date_key")
     out = joined.groupBy("year", "month", "month_name").agg(
@@ -59,9 +65,9 @@ def amount_by_start_month(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("average_amount", F.col("amount").cast("double") / F.col("assignments"))
 
 
-def manager_workload(spark: SparkSession, root: str) -> DataFrame:
+def manager_workload(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Per cleaned manager: assignments, total amount and mean duration in days."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with("manager_key").groupBy("manager_key").agg(
         _count().alias("assignments"), F.sum("amount").alias("amount"),
         F.sum("duration_days").alias("_dsum"), F.count("duration_days").alias("_dn"))
@@ -71,9 +77,9 @@ def manager_workload(spark: SparkSession, root: str) -> DataFrame:
         (F.sum("_dsum") / F.sum("_dn")).cast("double").alias("average_duration"))
 
 
-def contractor_totals(spark: SparkSession, root: str) -> DataFrame:
+def contractor_totals(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Per contractor member: assignments, amount, first start and last end date."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with("contractor_key").groupBy("contractor_key").agg(
         _count().alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         F.min(F.when(F.col("date_key") != UNKNOWN_KEY, F.col("date_key"))).alias("_first"),
@@ -85,9 +91,9 @@ def contractor_totals(spark: SparkSession, root: str) -> DataFrame:
                          key_to_date("_first").alias("first_start"), key_to_date("_last").alias("last_end"))
 
 
-def duration_by_class(spark: SparkSession, root: str) -> DataFrame:
+def duration_by_class(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Duration statistics per recoded class member."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with("class_key").groupBy("class_key").agg(
         _count().alias("assignments"), F.count("duration_days").alias("with_duration"),
         F.min("duration_days").alias("min_days"), F.max("duration_days").alias("max_days"),
@@ -97,9 +103,9 @@ def duration_by_class(spark: SparkSession, root: str) -> DataFrame:
         "class_code", "class_description", "assignments", "with_duration", "min_days", "max_days", "average_days")
 
 
-def act_totals(spark: SparkSession, root: str) -> DataFrame:
+def act_totals(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
     """Per act member: assignments, amount and number of distinct contractor keys."""
-    wh = warehouse(spark, root, lazy=True)
+    wh = mart or warehouse(spark, root, lazy=True)
     per_key = wh.fact_with("act_key", "contractor_key").groupBy("act_key").agg(
         _count().alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         F.count_distinct("contractor_key").alias("contractors"))
@@ -108,6 +114,22 @@ def act_totals(spark: SparkSession, root: str) -> DataFrame:
         "act_number", "act_year", "act_subject", "source_system", "assignments", "amount", "contractors")
 
 
+MANAGEMENT_REPORTS = (amount_by_unit_source, amount_by_start_quarter, amount_by_start_month, manager_workload,
+                      contractor_totals, duration_by_class, act_totals)
+
+
+def mart_report_book(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the data mart, write every management report from it, and return each one's totals."""
+    mart, run = publish_mart(spark, root), new_run_dir(spark, "report_book")
+    totals = []
+    for report in MANAGEMENT_REPORTS:
+        written = write_table(report(spark, root, mart), f"{run}/{report.__name__}")
+        amount = F.sum("amount") if "amount" in written.columns else F.lit(None)
+        totals.append(written.agg(_count().alias("row_count"), F.coalesce(F.sum("assignments"), F.lit(0)).alias("assignments"),
+                                  amount.cast(TOTAL_TYPE).alias("amount")).select(F.lit(report.__name__).alias("report"), "*"))
+    return union_all(totals)
+
+
 def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
     """Every mart fact row with the attributes of its seven dimensions.
 

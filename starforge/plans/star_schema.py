@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import audit
-from starforge.operators.mart import DIMENSION_KEYS, prune_all, publish_fact
+from starforge.operators.mart import DIMENSION_KEYS, Mart, prune_all, publish_fact
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, landing_amounts, warehouse
 from starforge.session import new_run_dir
 from starforge.sources.landing import SOURCE_A, SOURCE_B
@@ -92,8 +92,8 @@ def integration_fact_load(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).fact
 
 
-def data_mart_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Write the narrow fact and the seven pruned dimensions; return the written fact.
+def publish_mart(spark: SparkSession, root: str) -> Mart:
+    """Write the narrow fact and the seven pruned dimensions.
 
     The staged rows and the dimensions are written first, so that the fact and
     the pruning read stored tables; each table is written once.
@@ -101,10 +101,13 @@ def data_mart_publish(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "data_mart")
     wh = warehouse(spark, root, store=f"{run}/integration", stored_steps=("staged", *DIMENSION_KEYS))
     dims = dict(wh.dims.items())
-    mart_fact = write_table(publish_fact(wh.fact), f"{run}/mart/fact_assignments")
-    for name, df in prune_all(dims, mart_fact).items():
-        write_table(df, f"{run}/mart/{name}")
-    return mart_fact
+    fact = write_table(publish_fact(wh.fact), f"{run}/mart/fact_assignments")
+    return Mart(fact, {name: write_table(df, f"{run}/mart/{name}") for name, df in prune_all(dims, fact).items()})
+
+
+def data_mart_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the data mart and return its fact."""
+    return publish_mart(spark, root).fact
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
