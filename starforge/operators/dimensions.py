@@ -67,6 +67,32 @@ def preferred_source(in_a: Column) -> Column:
     return F.when(in_a, F.lit(SOURCE_A)).otherwise(F.lit(SOURCE_B))
 
 
+#: Natural key of each dimension whose surrogate keys are numbered.
+NATURAL_KEYS = {"dim_act": "act_number", "dim_classification": "class_code", "dim_unit": "unit",
+                "dim_contractor": "contractor", "dim_manager": "manager"}
+
+
+def keep_keys(dim: DataFrame, earlier: DataFrame, natural: str, key: str) -> DataFrame:
+    """``dim`` with the keys that its members have in ``earlier``; new members are numbered after the greatest of those."""
+    known = earlier.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("_natural"), F.col(key).alias("_key"))
+    last = known.agg(F.max("_key")).first()[0] or 0
+    matched = dim.join(known, F.col(natural).eqNullSafe(F.col("_natural")) & (F.col(key) != UNKNOWN_KEY), "left")
+    new = dense_ids(matched.filter(F.col("_key").isNull() & (F.col(key) != UNKNOWN_KEY)).drop(key), [natural], key)
+    old = matched.filter(F.col("_key").isNotNull() | (F.col(key) == UNKNOWN_KEY))
+    return old.withColumn(key, F.coalesce("_key", key)).select(dim.columns).unionByName(
+        new.withColumn(key, F.col(key) + last).select(dim.columns))
+
+
+def member_changes(dim: DataFrame, earlier: DataFrame, natural: str, key: str) -> DataFrame:
+    """natural_key, status ('new', 'changed' or 'kept'), previous_key and surrogate_key of each member of ``dim``."""
+    attributes = F.struct(*[c for c in dim.columns if c != key])
+    now = dim.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("natural"), F.col(key).alias("surrogate_key"), attributes.alias("now"))
+    then = earlier.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("_natural"), F.col(key).alias("previous_key"), attributes.alias("then"))
+    status = F.when(F.col("previous_key").isNull(), "new").when(F.col("now").eqNullSafe(F.col("then")), "kept").otherwise("changed")
+    return now.join(then, F.col("natural").eqNullSafe(F.col("_natural")), "left").select(
+        F.col("natural").cast("string").alias("natural_key"), status.alias("status"), "previous_key", "surrogate_key")
+
+
 def dim_act(staged: DataFrame) -> DataFrame:
     """One member per act number: feed A's maxima, or feed B's year for B-only acts."""
     a = from_a()

@@ -53,6 +53,11 @@ class _LazyTables(dict):
         return len(self._builders)
 
 
+def read_delivery(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both feeds in ``root`` and the alias list."""
+    return read_landing(spark, root, FEED_A), read_landing(spark, root, FEED_B), read_table(spark, root, "manager_aliases")
+
+
 class AssignmentsWarehouse:
     """Steps of one load run over two landing feeds and an alias list.
 
@@ -62,14 +67,15 @@ class AssignmentsWarehouse:
     gives the optimizer real sizes. Dimensions are cheap aggregations of the
     stored staged rows and their keys are deterministic, so recomputing one
     yields exactly the keys the stored fact carries. Without ``store`` every
-    step stays a lazy plan.
+    step stays a lazy plan. Members found in ``earlier``, the dimensions of a
+    previous load by table name, keep the keys they have there.
     """
 
     def __init__(self, spark: SparkSession, feed_a: DataFrame, feed_b: DataFrame, aliases: DataFrame,
                  load_ts: dt.datetime | None = None,
                  config: cleansing.CleansingConfig = cleansing.CleansingConfig(),
                  store: str | None = None, stored_steps: tuple[str, ...] = ("staged", "fact"),
-                 writer=None):
+                 writer=None, earlier: dict[str, DataFrame] | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.feed_a = feed_a
@@ -80,6 +86,7 @@ class AssignmentsWarehouse:
         self.store = store.rstrip("/") if store else None
         self.stored_steps = stored_steps
         self.writer = writer
+        self.earlier = earlier or {}
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write a step and read it back: through ``writer`` when given, else to
@@ -93,8 +100,7 @@ class AssignmentsWarehouse:
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str, **kwargs) -> "AssignmentsWarehouse":
         """Read both feeds (refusing a feed whose schema does not match) and the alias list."""
-        return cls(spark, read_landing(spark, root, FEED_A), read_landing(spark, root, FEED_B),
-                   read_table(spark, root, "manager_aliases"), **kwargs)
+        return cls(spark, *read_delivery(spark, root), **kwargs)
 
     # audit -----------------------------------------------------------------
     @cached_property
@@ -137,7 +143,14 @@ class AssignmentsWarehouse:
             "dim_start_date": lambda: dimensions.dim_start_date(self.staged_values),
             "dim_end_date": lambda: dimensions.dim_end_date(self.staged_values),
         }
-        return _LazyTables({name: (lambda n=name, b=b: self.keep(n, b())) for name, b in builders.items()})
+
+        def built(name: str) -> DataFrame:
+            dim = builders[name]()
+            if name in self.earlier:
+                dim = dimensions.keep_keys(dim, self.earlier[name], dimensions.NATURAL_KEYS[name], mart.DIMENSION_KEYS[name][1])
+            return self.keep(name, dim)
+
+        return _LazyTables({name: (lambda n=name: built(n)) for name in builders})
 
     # fact and mart ---------------------------------------------------------
     @cached_property

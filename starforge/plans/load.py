@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import audit
-from starforge.operators.dimensions import ordered
+from starforge.operators.dimensions import NATURAL_KEYS, member_changes, ordered
 from starforge.operators.mart import DIMENSION_KEYS, Mart, prune, publish_fact
-from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts
+from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts, read_delivery
 from starforge.session import new_run_dir, work_dir
 from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run
 
@@ -80,11 +80,18 @@ def run_load(spark: SparkSession, root: str, warehouse_dir: str, load_ts: dt.dat
     Returns one row per written table: layer, table_name, row_count. The run is
     added to ``runs``, through which the caller can remove it once it is superseded.
     """
+    return load_delivery(spark, read_delivery(spark, root), warehouse_dir, load_ts, stop_after, runs)
+
+
+def load_delivery(spark: SparkSession, delivery: tuple[DataFrame, DataFrame, DataFrame], warehouse_dir: str,
+                  load_ts: dt.datetime | None = None, stop_after: int | None = None,
+                  runs: list[WarehouseRun] | None = None, earlier: dict[str, DataFrame] | None = None) -> DataFrame:
+    """:func:`run_load` for feed A, feed B and the alias list as DataFrames; members of ``earlier`` dimensions keep their keys."""
     run = WarehouseRun(spark, warehouse_dir, stop_after)
     if runs is not None:
         runs.append(run)
-    wh = AssignmentsWarehouse.from_dir(
-        spark, root, load_ts=load_ts, stored_steps=tuple(STEP_TABLES),
+    wh = AssignmentsWarehouse(
+        spark, *delivery, load_ts=load_ts, stored_steps=tuple(STEP_TABLES), earlier=earlier,
         writer=lambda step, df: run.write(INTEGRATION, STEP_TABLES[step], df))
     run.write(INTEGRATION, "error_rows_collab", wh.errors_a)
     run.write(INTEGRATION, "error_rows_conferred", wh.errors_b)
@@ -108,6 +115,24 @@ def read_layer_table(spark: SparkSession, warehouse_dir: str, layer: str, table:
     return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{run}/{layer}/{table}")
 
 
+def refresh(spark: SparkSession, delivery: tuple[DataFrame, DataFrame, DataFrame], warehouse_dir: str) -> DataFrame:
+    """Replace the published run by a load of a newer delivery, with every surrogate key kept.
+
+    Returns one row per dimension member: table_name, natural_key, status
+    ('new', 'changed' or 'kept'), previous_key, surrogate_key. Members that the
+    newer delivery lacks are gone. A run must have been published.
+    """
+    def stored() -> dict[str, DataFrame]:
+        return {name: read_layer_table(spark, warehouse_dir, INTEGRATION, name) for name in NATURAL_KEYS}
+
+    before = stored()
+    load_delivery(spark, delivery, warehouse_dir, earlier=before)
+    after = stored()
+    return audit.union_all([
+        member_changes(after[name], before[name], natural, DIMENSION_KEYS[name][1]).select(F.lit(name).alias("table_name"), "*")
+        for name, natural in NATURAL_KEYS.items()])
+
+
 def published_mart(spark: SparkSession, warehouse_dir: str) -> Mart | None:
     """The mart of the published run, for reports; None when no run has been published."""
     run = published_run(spark, warehouse_dir)
@@ -165,4 +190,4 @@ def warehouse_run_expiry(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(stored, "layer string, table_name string, stored_copies bigint, row_count bigint")
 
 
-__all__ = ["POINTER", "run_load", "warehouse_run_expiry", "read_layer_table", "published_mart", "assignments_warehouse_load", "warehouse_restart"]
+__all__ = ["POINTER", "run_load", "load_delivery", "refresh", "warehouse_run_expiry", "read_layer_table", "published_mart", "assignments_warehouse_load", "warehouse_restart"]

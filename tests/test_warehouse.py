@@ -224,3 +224,28 @@ def test_load_time_and_amounts(spark):
 def test_calendar_reads_each_feed_once(spark, sf0001):
     plan = star_schema.dim_start_date(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 4  # each feed for the members and for the counts of the numbering
+
+
+def test_refresh_keeps_keys_and_reports_members(spark, tmp_path):
+    def delivery(a, b):
+        wh = build(spark, a, b)
+        return wh.feed_a, wh.feed_b, wh.aliases
+
+    # Two invented deliveries: the second changes an act, brings one contractor and drops another.
+    target = str(tmp_path)
+    load.load_delivery(spark, delivery([collab(1), collab(2, contractor="due"), collab(3, contractor=None)], [conferred(9)]), target)
+    before = {r["contractor"]: r["contractor_key"] for r in load.read_layer_table(spark, target, "openbo_integration", "dim_contractor").filter(
+        "contractor_key > 0").collect()}
+    newer = [collab(1, subject="t"), collab(3, contractor=None), collab(4, contractor="tre")], [conferred(9)]
+    rows = load.refresh(spark, delivery(*newer), target).collect()
+    status = {(r["table_name"], r["natural_key"]): r["status"] for r in rows}
+    assert status == {
+        ("dim_act", "100"): "changed", ("dim_act", "200"): "kept", ("dim_classification", "z2"): "kept", ("dim_unit", "Settore X"): "kept",
+        ("dim_contractor", "Studio Uno"): "kept", ("dim_contractor", None): "kept", ("dim_contractor", "Tre"): "new",
+        ("dim_manager", "Eva Prova"): "kept"}
+    assert all(r["previous_key"] == (None if r["status"] == "new" else r["surrogate_key"]) for r in rows)
+    keys = {r["natural_key"]: r["surrogate_key"] for r in rows if r["table_name"] == "dim_contractor"}
+    assert keys == {"Studio Uno": before["Studio Uno"], None: before[None], "Tre": 4}
+    dims = {n: load.read_layer_table(spark, target, "openbo_integration", n) for n in ("dim_contractor", "fact_assignments")}
+    joined = dims["fact_assignments"].filter("contractor IS NOT NULL").select("id", "contractor_key").join(dims["dim_contractor"], "contractor_key")
+    assert {r["id"]: r["contractor"] for r in joined.collect()} == {1: "Studio Uno", 4: "Tre"}
