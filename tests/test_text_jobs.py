@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,30 @@ def test_resolve_analysis_matches_rules(spark, folder):
     assert all(got[k][1:] == tuple(split[k])[2:] for k in free if got[k][0] == "sections")
 
 
+def test_extraction_jobs_match_rules(spark, folder):
+    replies = {f["file_id"]: brute.status_of(brute.latest(folder).get(f["file_id"])) for f in brute.selected_files(folder)}
+    choices = {k: parsed["choices"][0] for k, (status, parsed) in replies.items() if status == "ok"}
+    calls = {k: brute.function_call(choice) for k, choice in choices.items()}
+    contents = {k: brute.content_json(brute.content_of(choice)) for k, choice in choices.items()}
+    assert any(r for r, _ in calls.values()) and any(contents.values())
+
+    got = {r["file_id"]: tuple(r)[1:] for r in analysis.extract_function_call(spark, folder).collect()}
+    assert got == {k: (True, salvaged, *record) if record else (False, None, None, None, None) for k, (record, salvaged) in calls.items()}
+    got = {r["file_id"]: tuple(r)[1:] for r in analysis.extract_content_json(spark, folder).collect()}
+    assert got == {k: (True, *record) if record else (False, None, None, None) for k, record in contents.items()}
+
+
+def test_resumed_requests_and_tiers(spark, folder):
+    status = {f["file_id"]: brute.status_of(brute.latest(folder).get(f["file_id"]))[0] for f in brute.selected_files(folder)}
+    pending = {r["file_id"]: r["path"] for r in analysis.analysis_request_resume(spark, folder).collect()}
+    assert pending == {f["file_id"]: f["path"] for f in brute.selected_files(folder) if status[f["file_id"]] != "ok"}
+    tiers = {r["tier"]: r["files"] for r in analysis.analysis_tier_summary(spark, folder).collect()}
+    expected = Counter(tier for tier, *_ in brute.resolve(folder).values())
+    split = expected.pop("free text", 0)
+    raw = expected.pop("raw", 0)
+    assert sum(tiers.pop(t, 0) for t in ("sections", "raw")) == split + raw and tiers == expected
+
+
 # Replies made up for the test: text, explanation, exercises, documentation.
 FREE_TEXT = [
     ("It adds.\n\nExercises:\n- one\n * two *\n\nDocumentation\nA guide", "It adds.", ["one", "two"], ["A guide"]),

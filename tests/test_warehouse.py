@@ -14,6 +14,7 @@ from starforge.functions.amounts import is_well_formed
 from starforge.operators.conform import stamp
 from starforge.plans import load, star_schema
 from starforge.operators.keys import dense_ids, dense_row_ids
+from starforge.operators.mart import DIMENSION_KEYS
 from starforge.operators.quality import CODE_DATE_ORDER, CODE_MISSING_AMOUNT, CODE_MISSING_MANAGER
 from starforge.plans.assignments import AssignmentsWarehouse
 from starforge.sources.landing import COLLAB_SCHEMA, CONFERRED_SCHEMA, SOURCE_A, SOURCE_B
@@ -161,6 +162,15 @@ def test_load_publishes_both_layers_together(spark, sf0001):
     assert again == counts and published_run(spark, target) != first
 
 
+def test_published_mart_holds_every_assignment_and_only_used_members(spark, sf0001):
+    published, fact = star_schema.publish_mart(spark, sf0001), star_schema.integration_fact_load(spark, sf0001)
+    kept = [c for c in published.fact.columns if c != "load_timestamp"]
+    assert sorted(map(str, published.fact.select(kept).collect())) == sorted(map(str, fact.select(kept).collect()))
+    for name, (fact_key, key) in DIMENSION_KEYS.items():
+        members = [r[0] for r in published.dims[name].select(key).collect()]
+        assert sorted(members) == sorted(r[0] for r in fact.select(fact_key).distinct().collect())
+
+
 def test_planted_faults_are_reported(spark, sf0001):
     from starforge.operators.audit import key_violations, orphans
     wh = AssignmentsWarehouse.from_dir(spark, sf0001)
