@@ -9,16 +9,21 @@ The result is a wrapper, a regular expression without unions, such as
 for each host into main text and the rest. A text that all pages share is a slot
 like any other, because pages can be copies of each other.
 
-Few different streams remain of a host's pages after grouping, so wrappers are
-inferred from all pages: repeats go before the shuffle, a large host's
-streams are aligned in several groups first, and then these groups' wrappers.
+Articles order their elements in endless ways, so a wrapper that gets long is
+folded into a repeated group of optional elements, as in ``article(h1+? p+? ul+?)``.
+It then has each label once under one parent, however many pages it is made from.
+
+Wrappers are inferred from all pages. Each batch aligns its own pages of a host
+before the shuffle, a large host's wrappers are then aligned in several groups, and
+the groups' wrappers last. The slots found don't depend on the order.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
 from html import unescape
@@ -46,6 +51,8 @@ ASIDE_WORDS = frozenset(
 MAIN = ("article", "main")
 DEPTH = 40
 GROUPS = 64
+#: Elements under one parent beyond which those of the same label become one.
+WIDE = 32
 
 
 @lru_cache(maxsize=4096)
@@ -117,7 +124,17 @@ def grouped(element: Element) -> Element:
                 merged = [align(x, y) for x, y in zip(done[-2 * n: -n], done[-n:])]
                 done[-2 * n:] = [[name, mark(marks, "+"), inside] for name, marks, inside in merged]
                 break
-    return [element[0], element[1], done]
+    return [element[0], element[1], folded(done)]
+
+
+def folded(elements: list[Element]) -> list[Element]:
+    """The same elements, or one optional and repeated element for each label if they are more than ``WIDE``."""
+    if len(elements) <= WIDE:
+        return elements
+    of_label: dict[str, Element] = {}
+    for each in elements:
+        of_label[each[0]] = align(of_label[each[0]], each) if each[0] in of_label else each
+    return [[name, mark(marks, "+?"), inside] for name, marks, inside in of_label.values()]
 
 
 def mark(marks: str, new: str) -> str:
@@ -135,7 +152,12 @@ def align(one: Element, two: Element) -> Element:
             both += [align(x, y) for x, y in zip(a[a0:a1], b[b0:b1])]
         else:
             both += [[name, mark(marks, "?"), inside] for name, marks, inside in a[a0:a1] + b[b0:b1]]
-    return [one[0], mark(one[1], two[1]), both]
+    return [one[0], mark(one[1], two[1]), folded(both)]
+
+
+def wrapper_of(streams: Iterable[str]) -> str:
+    """One wrapper, as JSON, for streams or wrappers given as JSON."""
+    return json.dumps(reduce(align, map(json.loads, sorted(streams))))
 
 
 def is_aside(name: str) -> bool:
@@ -168,12 +190,13 @@ def wrappers(pages: DataFrame) -> DataFrame:
     """host and wrapper (as JSON) from rows of host and html."""
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(host.as_py(), json.dumps(stream(html.as_py()))) for host, html in zip(batch["host"], batch["html"])}
-            yield pa.record_batch([pa.array(x, pa.string()) for x in zip(*found)] or [pa.array([], pa.string())] * 2, ["host", "wrapper"])
+            found = defaultdict(set)
+            for host, html in zip(batch["host"], batch["html"]):
+                found[host.as_py()].add(json.dumps(stream(html.as_py())))
+            yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(map(wrapper_of, found.values()), pa.string())], ["host", "wrapper"])
 
     def aligned(group: pa.Table) -> pa.Table:
-        whole = reduce(align, map(json.loads, sorted(group["wrapper"].to_pylist())))
-        return pa.table({"host": group["host"][:1].cast(pa.string()), "wrapper": pa.array([json.dumps(whole)])})
+        return pa.table({"host": group["host"][:1].cast(pa.string()), "wrapper": pa.array([wrapper_of(group["wrapper"].to_pylist())])})
 
     found = pages.mapInArrow(streams, "host string, wrapper string").distinct()
     parts = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(GROUPS)).alias("part")).applyInArrow(aligned, "host string, wrapper string")

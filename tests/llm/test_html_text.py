@@ -1,6 +1,7 @@
 import random
+from functools import reduce
 
-from starforge.llm.html_text import align, blocks, extract, main_text, slots, stream
+from starforge.llm.html_text import WIDE, align, blocks, extract, main_text, slots, stream
 
 
 def page(title, body, menu=3, extra=""):
@@ -35,6 +36,16 @@ def test_wrappers_have_repeated_and_optional_groups():
     assert shown(stream("<div><p>b</p></div>" + "<div><h2>a</h2><p>b</p></div>" * 50)) == "(div(h2? p)+)"
 
 
+def test_wrappers_of_varied_articles_stay_small():
+    rng = random.Random(4)
+    tags = ["p", "h2", "ul", "pre", "table", "blockquote"]
+    pages = [stream(page("A", "".join(f"<{t}>x</{t}>" for t in rng.choices(tags, k=rng.randint(5, 60))))) for _ in range(300)]
+    whole = reduce(align, pages)
+    article = next(e for e in whole[2][0][2][1][2] if e[0] == "article")
+    assert len(article[2]) <= WIDE
+    assert set(slots(whole)[0]) == {path for each in pages for path in slots(each)[0]}
+
+
 def test_extraction_of_a_table(spark):
     rng = random.Random(2)
     rows, want = [], {}
