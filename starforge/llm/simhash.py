@@ -9,14 +9,16 @@ itself. Pairs of nodes are walked down together, the bits in which their paths
 differ are added up, and a pair is given up as soon as they exceed the budget.
 The top levels of this walk are spread over the cluster: fingerprints are
 dealt to the pairs of top nodes that are within the budget, and each such pair
-is one group of rows. Within a group the walk goes level by level over arrays,
-in stretches of bounded length. A group reports a spanning tree of its links:
+is one group of rows. A pair that holds far more than its share, as many versions
+of one text can, is dealt out again a few levels further down. Within a group the
+walk goes level by level over arrays, in stretches of bounded length. A group reports a spanning tree of its links:
 never more rows than fingerprints, however many are near each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -25,12 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starforge.llm.common import cut, text_or_empty
+from starforge.llm.common import broadcast_if_small, cut, text_or_empty
 from starforge.operators.components import component_roots
 
 SEED = 42
 BITS = 64
 STRETCH = 1 << 17
+#: A pair of nodes is dealt out again, ``LEVELS`` further down, if it has more than ``GROUP`` fingerprints and ``SHARES`` times a node's share.
+GROUP = 1 << 16
+SHARES = 8
+LEVELS = 4
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -122,15 +128,21 @@ def spanning_links(prints: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndar
     return moved, root[moved]
 
 
-def links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links a, b between the distinct values of the column fp, enough to connect every two within ``max_bits``."""
-    distinct = cut(prints.select("fp").distinct())
-    depth = max(0, distinct.count().bit_length() // 2 - 4)  # groups and copies of a row both grow with the root
-    masks = [sum(1 << i for i in bits) for n in range(min(max_bits, depth) + 1) for bits in combinations(range(depth), n)]
-    top = F.shiftrightunsigned("fp", BITS - depth) if depth else F.lit(0).cast("long")
-    pairs = distinct.select("fp", top.alias("top"), F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
-    pairs = pairs.select("fp", "mask", F.least("top", F.col("top").bitwiseXOR(F.col("mask"))).alias("node"))
+def node_pairs(prints: DataFrame, depth: int, levels: int, max_bits: int) -> DataFrame:
+    """fp, mask, node: each fingerprint in all pairs of trie nodes, ``levels`` below ``depth``, that it can have links in.
+
+    ``mask`` says in which bits the paths of the two nodes differ, and ``node`` is
+    the smaller one. ``prints`` has the mask of the pair at ``depth``.
+    """
+    steps = [sum(1 << i for i in bits) for n in range(min(max_bits, levels) + 1) for bits in combinations(range(levels), n)]
+    top = F.shiftrightunsigned("fp", BITS - depth - levels) if depth + levels else F.lit(0).cast("long")
+    below = prints.select("fp", "mask", F.explode(F.array(*[F.lit(s).cast("long") for s in steps])).alias("step"))
+    below = below.select("fp", F.shiftleft("mask", levels).bitwiseOR(F.col("step")).alias("mask")).filter(F.bit_count("mask") <= max_bits)
+    return below.select("fp", "mask", F.least(top, top.bitwiseXOR(F.col("mask"))).alias("node"))
+
 
+def links_within(pairs: DataFrame, depth: int, max_bits: int) -> DataFrame:
+    """Links a, b that connect what is near each other in each pair of nodes at ``depth``."""
     def run(group: pa.Table) -> pa.Table:
         mine = np.sort(group["fp"].to_numpy().view(np.uint64))
         node, mask = group["node"][0].as_py(), group["mask"][0].as_py()
@@ -145,6 +157,22 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.groupBy("node", "mask").applyInArrow(run, "a long, b long")
 
 
+def links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links a, b between the distinct values of the column fp, enough to connect every two within ``max_bits``."""
+    distinct = cut(prints.select("fp").distinct())
+    total = distinct.count()
+    depth = max(0, total.bit_length() // 2 - 4)  # groups and copies of a row both grow with the root
+    largest = max(GROUP, SHARES * (total >> depth))
+    pairs = node_pairs(distinct.withColumn("mask", F.lit(0).cast("long")), 0, depth, max_bits)
+    found = []
+    while not (large := cut(pairs.groupBy("node", "mask").count().filter(F.col("count") > largest).select("node", "mask"))).isEmpty():
+        large = broadcast_if_small(large)
+        found.append(links_within(pairs.join(large, ["node", "mask"], "left_anti"), depth, max_bits))
+        pairs = cut(node_pairs(pairs.join(large, ["node", "mask"], "left_semi"), depth, LEVELS, max_bits))
+        depth += LEVELS
+    return reduce(DataFrame.unionByName, found, links_within(pairs, depth, max_bits))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per row of ``docs``: id, fp (the fingerprint as a long), component_id.
 

@@ -46,17 +46,25 @@ def test_groups_match_comparing_every_pair(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("stretch", [50, 1 << 17])
-def test_links_reach_all_near_fingerprints(spark, monkeypatch, stretch):
+@pytest.mark.parametrize("stretch, group", [(50, 1 << 16), (1 << 17, 64)])
+def test_links_reach_all_near_fingerprints(spark, monkeypatch, stretch, group):
+    """Also where many fingerprints share their first bits, so that their pairs of nodes are dealt out again."""
     monkeypatch.setattr(simhash, "STRETCH", stretch)
+    monkeypatch.setattr(simhash, "GROUP", group)
+    monkeypatch.setattr(simhash, "SHARES", 1)
+    levels = []
+    monkeypatch.setattr(simhash, "links_within", lambda pairs, depth, bits, whole=simhash.links_within: levels.append(depth) or whole(pairs, depth, bits))
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 700, dtype=np.uint64) * np.uint64(2)
+    base[:500] >>= np.uint64(20)
     near = [int(b) ^ sum(1 << int(k) for k in rng.choice(64, rng.integers(1, 6), False)) for b in base for _ in range(2)]
     values = sorted({*map(int, base), *near})
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
     found = {v: v for v in values}
     edges = [(r.a % (1 << 64), r.b % (1 << 64)) for r in links(spark.createDataFrame(signed, "fp long"), 3).collect()]
 
+    assert (len(levels) > 4) == (group == 64)
+
     def top(v):
         while found[v] != v:
             v = found[v]
