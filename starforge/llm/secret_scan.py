@@ -11,6 +11,7 @@ every document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -24,6 +25,7 @@ from starforge.llm.common import broadcast_if_small, cut, text_or_empty
 Query = frozenset[frozenset[str]]
 ALWAYS: Query = frozenset([frozenset()])
 MOST = 64
+STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -132,10 +134,22 @@ def spans_of(rule: Rule, order: int, text: Column) -> Column:
         fits = F.length(part["value"]) >= max(rule.min_length, 1)
         return F.struct(end.alias("at"), F.when(fits, F.concat(done["spans"], F.array(span(start, end)))).otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    def stretch(done: Column, some: Column) -> Column:
+        inner = F.aggregate(some, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+        return bound(inner, lambda x: F.struct(x["at"].alias("at"), F.concat(done["spans"], F.array(x["spans"])).alias("spans")))
+
+    # Appending copies an array, so spans are gathered by stretches: a list of checksums has very many.
+    stretches = bound(parts, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / STRETCH).cast("int")), lambda i: F.slice(p, i * STRETCH + 1, STRETCH)))
+    found = F.flatten(F.aggregate(stretches, F.struct(F.lit(0).alias("at"), F.array(none).alias("spans")), stretch)["spans"])
     return F.when(F.rlike(text, pattern), found).otherwise(none)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per row of ``docs``: its id and ``spans``, an array of (start, order, end, kind).
 
