@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
@@ -65,14 +65,21 @@ def label(tag: str, attributes: str) -> str:
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
     """(path of elements, text) for each block of a page in order; text is None where an element begins."""
     path: list[str] = []
+    begun: Counter[str] = Counter()  # tags in path, so that a stray end tag needs no search
     parts: list[str] = []
     at = 0
+
+    def end() -> str:
+        ended = path.pop().partition(".")[0]
+        begun[ended] -= 1
+        return ended
+
     for token in TOKEN.finditer(html):
         parts.append(html[at: token.start()])
         at = token.end()
         if token[3] is None:
             continue
-        tag = token[3].lower()
+        tag = token[3].lower().replace(".", "-")  # a dot ends the tag in a label
         if tag == "br":
             parts.append(" ")
         if tag in INLINE or tag == "br":
@@ -80,16 +87,15 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
         yield tuple(path[:DEPTH]), " ".join(unescape("".join(parts)).split())
         parts = []
         if token[2]:
-            for i in range(len(path) - 1, -1, -1):
-                if path[i].partition(".")[0] == tag:
-                    del path[i:]
-                    break
+            while begun[tag] and end() != tag:
+                pass
         else:
             ended = ENDS.get(tag, ("p",))
             while path and path[-1].partition(".")[0] in ended:
-                path.pop()
+                end()
             if tag not in EMPTY:
                 path.append(label(tag, token[4]))
+                begun[tag] += 1
                 if len(path) <= DEPTH:
                     yield tuple(path), None
     parts.append(html[at:])

@@ -21,6 +21,8 @@ def test_text_of_single_pages():
     assert text("<article><p>kept</p><section id='comments'><p>I agree</p></section><form>x</form></article>") == "kept"
     assert text('<article><p title="a > b">cut &amp') == "cut &"
     assert text("<div>" * 3000 + "deep") == "deep"
+    assert text("<x.y>one</x></x.y></x.y>two") == "one\ntwo"
+    assert text("<div>" * 50_000 + "x</p>" * 50_000) == "\n".join("x" * 50_000)
     assert text("<p>" + "<b " * 20_000) == ""
 
 
