@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 from starforge.llm.common import broadcast_if_small, cut, text_or_empty
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"""|<(script|style|noscript|template|textarea|iframe|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*+(?:>|\Z)|<[/!?]?\Z""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())

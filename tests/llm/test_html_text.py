@@ -26,6 +26,12 @@ def test_text_of_single_pages():
     assert text("<p>" + "<b " * 20_000) == ""
 
 
+def test_elements_named_like_raw_ones_keep_what_follows():
+    assert text("<article><svg-icon name='a'></svg-icon><p>one</p><template-card>two</template-card></article>") == "one\ntwo"
+    assert text('<article><svg/><p>one</p><svg class="a>b" /><p>two</p><svg><title>no</title></svg></article>') == "one\ntwo"
+    assert text("<article><p>one</p><SCRIPT\nsrc=a>no</SCRIPT ><style>no</style>") == "one"
+
+
 def test_wrappers_have_repeated_and_optional_groups():
     whole = align(stream(page("A", "<p>x</p>")), stream(page("B", "<p>x</p><p>y</p>", 1, "<aside>z</aside>")))
 
