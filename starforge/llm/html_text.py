@@ -50,6 +50,8 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice alert menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar header footer comment comments related share sharing social newsletter subscribe popup modal search complementary contentinfo".split())
 MAIN = ("article", "main")
+#: Elements that are never asides, whatever their class says of the page's layout or topics.
+WHOLE = ("html", "body", *MAIN)
 DEPTH = 40
 GROUPS = 64
 #: Elements under one parent beyond which those of the same label become one.
@@ -167,18 +169,28 @@ def wrapper_of(streams: Iterable[str]) -> str:
     return json.dumps(reduce(align, map(json.loads, sorted(streams))))
 
 
-def is_aside(name: str) -> bool:
+def has_aside_word(name: str) -> bool:
     tag, *said = name.split(".")
-    return tag in ASIDE or not ASIDE_WORDS.isdisjoint(said)
+    return tag not in WHOLE and not ASIDE_WORDS.isdisjoint(said)
+
+
+def holds_whole(element: Element) -> bool:
+    """Whether an article, or another element that is never an aside, is somewhere in this one."""
+    return any(x[0].partition(".")[0] in WHOLE or holds_whole(x) for x in element[2])
 
 
 def slots(wrapper: Element) -> tuple[list[str], list[str]]:
-    """Paths of the text slots in an article, and of those outside one; asides are in neither."""
+    """Paths of the text slots in an article, and of those outside one; asides are in neither.
+
+    An element that holds an article is no aside for its class, as in
+    ``div.with-sidebar(article aside)``.
+    """
     inner, outer = set(), set()
     work = [(wrapper, (), False)]
     while work:
-        (name, marks, inside), path, main = work.pop()
-        if is_aside(name):
+        element, path, main = work.pop()
+        name, marks, inside = element
+        if name.partition(".")[0] in ASIDE or has_aside_word(name) and not holds_whole(element):
             continue
         path, main = (*path, name), main or name.partition(".")[0] in MAIN
         if "#" in marks:
@@ -187,10 +199,24 @@ def slots(wrapper: Element) -> tuple[list[str], list[str]]:
     return sorted(inner), sorted(outer)
 
 
+@lru_cache(maxsize=4096)
+def marked_above(path: str) -> tuple[bool, int]:
+    """Whether a slot is in an article rather than just in main, and how many elements around it have an aside's class."""
+    names = path.split("/")
+    return any(x.partition(".")[0] == "article" for x in names), sum(map(has_aside_word, names))
+
+
 def main_text(html: str, inner: frozenset[str], outer: frozenset[str]) -> str:
-    """The texts in article slots, one line each; those of other slots for a page that has no article text."""
+    """The texts in article slots, one line each; those of other slots for a page that has no article text.
+
+    Comments and teasers can be articles too. So where some articles of a page are
+    in more elements with an aside's class than others, only the others count.
+    """
     found = [("/".join(path), text) for path, text in blocks(html) if text]
-    return "\n".join(t for p, t in found if p in inner) or "\n".join(t for p, t in found if p in outer)
+    if article := [(*marked_above(p), t) for p, t in found if p in inner]:
+        most = min((n for of_article, n, _ in article if of_article), default=DEPTH)
+        return "\n".join(t for _, n, t in article if n <= most)
+    return "\n".join(t for p, t in found if p in outer)
 
 
 def wrappers(pages: DataFrame) -> DataFrame:

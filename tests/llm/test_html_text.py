@@ -32,6 +32,17 @@ def test_elements_named_like_raw_ones_keep_what_follows():
     assert text("<article><p>one</p><SCRIPT\nsrc=a>no</SCRIPT ><style>no</style>") == "one"
 
 
+def test_class_names_of_the_layout_keep_the_article():
+    for html in ('<html class="no-search"><body class="no-sidebar"><article>one</article>', '<main class="with-sidebar"><p>one</p></main>',
+                 '<article class="post tag-social"><p>one</p></article>', '<body class="header-fixed"><p>one</p><div class="sidebar">two</div>',
+                 '<div class="sidebar-right"><div><main>one</main></div><div class="sidebar">two</div></div>'):
+        assert text(html) == "one"
+    assert text('<main><h1>one</h1><div class="has-sidebar"><article>two</article></div></main>') == "one\ntwo"
+    comments = '<div id="comments"><ol><li class="comment"><article>I agree</article></li></ol></div>'
+    assert text(f"<main><article>one</article>{comments}</main>") == "one"
+    assert text(f'<div class="sidebar-wrap"><main><article>one</article>{comments}</main></div>') == "one"
+
+
 def test_wrappers_have_repeated_and_optional_groups():
     whole = align(stream(page("A", "<p>x</p>")), stream(page("B", "<p>x</p><p>y</p>", 1, "<aside>z</aside>")))
 
