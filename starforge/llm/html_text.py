@@ -6,8 +6,12 @@ a slot. Streams of one host are then aligned one after another: elements that
 both have are matched in order, and what only one has becomes an optional group.
 The result is a wrapper, a regular expression without unions, such as
 ``body(nav(ul(li+)) div.ad? article(h1 p+) footer)``. Its slots are sorted once
-for each host into main text and the rest. A text that all pages share is a slot
-like any other, because pages can be copies of each other.
+for each host into main text and the rest.
+
+A text that most pages with a slot have there belongs to the template, as menus and
+notices do, and is no main text under whatever class name. Pages can be copies of
+each other, with another advertisement perhaps. So those with the same longest
+text, in the article if there is one, count as one page.
 
 Articles order their elements in endless ways, so a wrapper that gets long is
 folded into a repeated group of optional elements, as in ``article(h1+? p+? ul+?)``.
@@ -31,6 +35,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starforge.llm.common import broadcast_if_small, cut, text_or_empty
 
@@ -52,8 +57,11 @@ ASIDE_WORDS = frozenset(
 MAIN = ("article", "main")
 #: Elements that are never asides, whatever their class says of the page's layout or topics.
 WHOLE = ("html", "body", *MAIN)
+TEXTS = pa.list_(pa.struct({"page": pa.int64(), "slot": pa.int64(), "text": pa.int64()}))
 DEPTH = 40
 GROUPS = 64
+#: Different pages that must share a text before it can belong to the template.
+SHARED = 3
 #: Elements under one parent beyond which those of the same label become one.
 WIDE = 32
 
@@ -111,9 +119,13 @@ Element = list
 
 def stream(html: str) -> Element:
     """One page as a wrapper of its own."""
+    return stream_of(blocks(html))
+
+
+def stream_of(page: Iterable[tuple[tuple[str, ...], str | None]]) -> Element:
     root: Element = ["", "", []]
     inside = [root]
-    for path, text in blocks(html):
+    for path, text in page:
         if text is None:
             del inside[len(path):]
             inside.append([path[-1], "", []])
@@ -206,13 +218,32 @@ def marked_above(path: str) -> tuple[bool, int]:
     return any(x.partition(".")[0] == "article" for x in names), sum(map(has_aside_word, names))
 
 
-def main_text(html: str, inner: frozenset[str], outer: frozenset[str]) -> str:
+def digest(*parts: str) -> int:
+    return xxh64_intdigest("\n".join(parts)) - (1 << 63)
+
+
+def placed_texts(page: Iterable[tuple[tuple[str, ...], str | None]]) -> tuple[int, set[tuple[int, int]]]:
+    """What tells a page from others, and (slot, text in it) for each of its texts, all as digests."""
+    found = [("/".join(path), text) for path, text in page if text]
+    article = [t for p, t in found if in_main(p)] or [t for _, t in found]
+    return digest(max(article, key=lambda t: (len(t), t), default="")), {(digest(p), digest(p, t)) for p, t in found}
+
+
+@lru_cache(maxsize=4096)
+def in_main(path: str) -> bool:
+    return any(x.partition(".")[0] in MAIN for x in path.split("/"))
+
+
+def main_text(html: str, inner: frozenset[str], outer: frozenset[str], template: frozenset[int] = frozenset()) -> str:
     """The texts in article slots, one line each; those of other slots for a page that has no article text.
 
     Comments and teasers can be articles too. So where some articles of a page are
     in more elements with an aside's class than others, only the others count.
+    ``template`` has the digests of texts, with their slots, that aren't the page's own.
     """
     found = [("/".join(path), text) for path, text in blocks(html) if text]
+    if template:
+        found = [(p, t) for p, t in found if digest(p, t) not in template]
     if article := [(*marked_above(p), t) for p, t in found if p in inner]:
         most = min((n for of_article, n, _ in article if of_article), default=DEPTH)
         return "\n".join(t for _, n, t in article if n <= most)
@@ -220,20 +251,35 @@ def main_text(html: str, inner: frozenset[str], outer: frozenset[str]) -> str:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """host and wrapper (as JSON) from rows of host and html."""
+    """host, wrapper (as JSON) and template (digests of its texts, or null) from rows of host and html."""
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = defaultdict(set)
-            for host, html in zip(batch["host"], batch["html"]):
-                found[host.as_py()].add(json.dumps(stream(html.as_py())))
-            yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(map(wrapper_of, found.values()), pa.string())], ["host", "wrapper"])
+            found, texts = defaultdict(set), defaultdict(set)
+            for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+                page = list(blocks(html.as_py()))
+                found[host].add(json.dumps(stream_of(page)))
+                name, placed = placed_texts(page)
+                texts[host].update((name, *x) for x in placed)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found, pa.string()), pa.array(map(wrapper_of, found.values()), pa.string()),
+                pa.array([[dict(zip(("page", "slot", "text"), x)) for x in texts[host]] for host in found], TEXTS)], ["host", "wrapper", "texts"])
 
     def aligned(group: pa.Table) -> pa.Table:
         return pa.table({"host": group["host"][:1].cast(pa.string()), "wrapper": pa.array([wrapper_of(group["wrapper"].to_pylist())])})
 
-    found = pages.mapInArrow(streams, "host string, wrapper string").distinct()
+    read = cut(pages.mapInArrow(streams, "host string, wrapper string, texts array<struct<page: long, slot: long, text: long>>"))
+    found = read.select("host", "wrapper").distinct()
     parts = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(GROUPS)).alias("part")).applyInArrow(aligned, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(aligned, "host string, wrapper string")
+    whole = parts.groupBy("host").applyInArrow(aligned, "host string, wrapper string")
+    return whole.join(templates(read.select("host", F.inline("texts"))), "host", "left")
+
+
+def templates(texts: DataFrame) -> DataFrame:
+    """host and template: the texts that at least half of the different pages with their slot have, and ``SHARED`` at least."""
+    pages = texts.select("host", "slot", "page").distinct().groupBy("host", "slot").agg(F.count(F.lit(1)).alias("pages"))
+    shared = texts.distinct().groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= SHARED)
+    return shared.join(pages.filter(F.col("pages") >= SHARED), ["host", "slot"]).filter(F.col("n") * 2 >= F.col("pages")).groupBy("host").agg(
+        F.collect_list("text").alias("template"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -245,14 +291,18 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("address"), host.alias("host"), text_or_empty(html_col).alias("html"))
-    known = cut(wrappers(rows.select("host", "html")))
+    known = cut(wrappers(rows.select("host", "html")).select("host", "wrapper", F.array_join(F.col("template").cast("array<string>"), " ").alias("template")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = lru_cache(maxsize=1000)(lambda wrapper: tuple(map(frozenset, slots(json.loads(wrapper)))))
+        @lru_cache(maxsize=1000)
+        def chosen(wrapper: str, template: str | None) -> tuple[frozenset, ...]:
+            return *map(frozenset, slots(json.loads(wrapper))), frozenset(map(int, (template or "").split()))
+
         for batch in batches:
-            texts = [main_text(html.as_py(), *chosen(wrapper.as_py())) for html, wrapper in zip(batch["html"], batch["wrapper"])]
+            texts = [main_text(html.as_py(), *chosen(wrapper.as_py(), template.as_py()))
+                     for html, wrapper, template in zip(batch["html"], batch["wrapper"], batch["template"])]
             yield pa.record_batch([batch["page"], batch["address"], pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     kinds = dict(rows.dtypes)
-    return rows.join(broadcast_if_small(known, 10_000), "host").select("page", "address", "html", "wrapper").mapInArrow(
+    return rows.join(broadcast_if_small(known, 10_000), "host").select("page", "address", "html", "wrapper", "template").mapInArrow(
         run, f"`{id_col}` {kinds['page']}, `{url_col}` {kinds['address']}, text string")

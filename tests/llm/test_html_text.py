@@ -81,5 +81,16 @@ def test_extraction_of_a_table(spark):
     assert extract(pages.limit(0)).count() == 0
 
 
+def test_texts_that_a_hosts_pages_share_are_no_main_text(spark):
+    links = '<div class="box7"><a>Home</a><p>Prices</p></div>'
+    rows = [(i, "https://shop.example/a", f"<main>{links}<p>story {i}</p><p>{'more ' * i}</p></main>") for i in range(1, 9)]
+    rows += [(20 + i, "https://copies.example/a", f"<div class='box{i}'>{'buy ' * i}</div><article><h1>one</h1><p>the same story</p></article>") for i in range(9)]
+    rows += [(40 + i, "https://two.example/a", f"<main>{links}<p>story {i}</p></main>") for i in range(2)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert all(got[i] == f"story {i}\n{' '.join(['more'] * i)}" for i in range(1, 9))
+    assert all(got[20 + i] == "one\nthe same story" for i in range(9))
+    assert got[40] == "Home\nPrices\nstory 0"
+
+
 def test_blocks_keep_paths():
     assert [(p, t) for p, t in blocks("<div id=a1>x<p>y</div>z") if t] == [(("div.a",), "x"), (("div.a", "p"), "y"), ((), "z")]
