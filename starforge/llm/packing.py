@@ -14,6 +14,7 @@ into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,10 +36,10 @@ SCHEMA = "start long, length long, tokens binary, doc_tokens long, sequence_id l
 
 
 @lru_cache(maxsize=1)
-def encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content; built once in each Python process."""
+def encoding(ranks: str, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content and the tokens added to it; built once in each Python process."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
 
@@ -129,7 +130,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
     each document ends with the id 1, so an empty or null text is one token
     long. Start and length count a document's tokens. A sequence is the rows of
     one ``sequence_id`` by ``offset``. Repeated rows are packed once each.
-    ``tokenizer_dir`` (by default $TOKENIZER_DIR) holds ``byte_bpe_50k.tiktoken``.
+    ``tokenizer_dir`` (by default $TOKENIZER_DIR) holds ``byte_bpe_50k.tiktoken``,
+    and ``byte_bpe_50k.json`` with the added tokens. Those, such as
+    ``<|endoftext|>``, are one token each where they stand in a text.
 
     ``docs`` should come from a table: rows must arrive in the same order when
     a lost partition is computed anew.
@@ -137,10 +140,12 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # under 1 MB, whatever the corpus
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = encoding(ranks.value), Packer(capacity, pool_pieces)
+        tokenizer, packer = encoding(ranks.value, added), Packer(capacity, pool_pieces)
         first = TaskContext.get().partitionId() << 33
         kind = None
 
@@ -155,7 +160,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
         for batch in batches:
             kind = batch.schema.field("id").type
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py()), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*tokenizer.encode(text.as_py(), allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 done += packer.add(doc, ids)
                 if len(done) >= 2000:
                     yield table(done)

@@ -11,7 +11,6 @@ from tests.llm.rows import ODD, documents
 
 def reference_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [x.ids + [END_OF_DOCUMENT] for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
