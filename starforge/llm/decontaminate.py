@@ -1,7 +1,8 @@
 """Benchmark items inside documents, by containment of word shingles.
 
 An item is contained in a document that holds at least ``threshold`` of the
-item's distinct five-word shingles. Jaccard similarity cannot find a short item
+item's distinct five-word shingles. An item of fewer words is one shingle, which
+must be there whole. In scripts without spaces each character is a word. Jaccard similarity cannot find a short item
 in a long document, so only the item is sketched: its sketch is the
 shingles with the smallest hashes (a bottom-k MinHash). Items are partitioned
 by size into powers of two. The partition sets k so high that a document which
@@ -28,23 +29,26 @@ from pyspark.sql import functions as F
 from starforge.llm import words
 from starforge.llm.common import text_or_empty
 
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: A character of a script without spaces, as in ``words.unspaced``, or a run of other letters and digits.
+UNSPACED = rb"[\xe3-\xe9]..|\xe0[\xb8-\xbb].|\xe1(?:[\x80\x81\x9e\x9f].|\x82[\x80-\x9f])|\xef[\xa4-\xab].|\xf0[\xa0-\xbf].."
+WORD = re.compile(rb"(?:[0-9A-Za-z\x80-\xdf\xe2\xea-\xee\xf1-\xff]|(?!" + UNSPACED + rb")[\xe0\xe1\xef\xf0])+|" + UNSPACED, re.S)
 SHINGLE = 5
 THRESHOLD = 0.8
 BLOCK_BYTES = 8 << 20
 
 
-def shingle_texts(text: str) -> list[bytes]:
-    """The five-word shingles of a text in order; letters A to Z in lower case."""
+def shingle_texts(text: str, size: int = SHINGLE) -> list[bytes]:
+    """The shingles of ``size`` words of a text in order; letters A to Z in lower case."""
     found = WORD.findall(text.encode().lower())
-    return [b" ".join(found[i: i + SHINGLE]) for i in range(len(found) - SHINGLE + 1)]
+    return [b" ".join(found[i: i + size]) for i in range(len(found) - size + 1)]
 
 
 @dataclass
 class Index:
-    """The sketches of one block of items. ``common`` says which top bits any sketched hash has."""
+    """The sketches of one block of items. ``common`` says which top bits any sketched hash has, ``sizes`` the words in an item's shingles."""
 
     ids: list
+    sizes: list[int]
     items: list[set[bytes]]
     sketch: np.ndarray
     owner: np.ndarray
@@ -53,7 +57,10 @@ class Index:
 
     @classmethod
     def of(cls, items: list[tuple], threshold: float) -> Index:
-        hashes, text = words.shingles(*words.tokens(pa.array([t for _, t in items], pa.string())), SHINGLE)
+        token, owner = words.tokens(pa.array([t for _, t in items], pa.string()), split=True)
+        sizes = np.minimum(np.bincount(owner, minlength=len(items)), SHINGLE)
+        of_size = [words.shingles(token[sizes[owner] == n], owner[sizes[owner] == n], n) for n in np.unique(sizes).tolist()]
+        hashes, text = map(np.concatenate, zip(*of_size))
         order = np.argsort(text, kind="stable")
         parts = np.split(hashes[order], np.searchsorted(text[order], np.arange(1, len(items))))
         sketches = []
@@ -65,33 +72,36 @@ class Index:
         order = np.argsort(sketch, kind="stable")
         common = np.zeros(1 << 16, bool)
         common[sketch >> np.uint64(48)] = True
-        return cls([i for i, _ in items], [set(shingle_texts(t)) for _, t in items], sketch[order], owner[order], common, threshold)
+        sizes = sizes.tolist()
+        return cls([i for i, _ in items], sizes, [set(shingle_texts(t, n)) for (_, t), n in zip(items, sizes)], sketch[order], owner[order], common, threshold)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(position of the text, position of the item, shingles found) for every contained item."""
-        hashes, text = words.shingles(*words.tokens(texts), SHINGLE)
-        likely = self.common[hashes >> np.uint64(48)]
-        hashes, text = hashes[likely], text[likely]
-        first, last = np.searchsorted(self.sketch, hashes), np.searchsorted(self.sketch, hashes, "right")
+        token, owner = words.tokens(texts, split=True)
         candidates = defaultdict(set)
-        for i in np.flatnonzero(last > first):
-            candidates[int(text[i])].update(self.owner[first[i]: last[i]].tolist())
+        for size in set(self.sizes):
+            hashes, text = words.shingles(token, owner, size)
+            likely = self.common[hashes >> np.uint64(48)]
+            hashes, text = hashes[likely], text[likely]
+            first, last = np.searchsorted(self.sketch, hashes), np.searchsorted(self.sketch, hashes, "right")
+            for i in np.flatnonzero(last > first):
+                candidates[int(text[i])].update(self.owner[first[i]: last[i]].tolist())
         for at, items in candidates.items():
-            there = set(shingle_texts(texts[at].as_py()))
+            there = {size: set(shingle_texts(texts[at].as_py(), size)) for size in {self.sizes[item] for item in items}}
             for item in sorted(items):
-                found = len(self.items[item] & there)
+                found = len(self.items[item] & there[self.sizes[item]])
                 if found >= self.threshold * len(self.items[item]):
                     yield at, item, found
 
 
 def indexes(benchmark: DataFrame, item_col: str, text_col: str, threshold: float) -> Iterator:
-    """Broadcast indexes over all items of at least five words, in blocks of about ``BLOCK_BYTES`` of text."""
+    """Broadcast indexes over all items with words, in blocks of about ``BLOCK_BYTES`` of text."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        if part := [(r.item, r.text) for r in part if len(WORD.findall(r.text.encode())) >= SHINGLE]:
+        if part := [(r.item, r.text) for r in part if WORD.search(r.text.encode())]:
             yield benchmark.sparkSession.sparkContext.broadcast(Index.of(part, threshold))
 
 
@@ -100,7 +110,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """One row per document and item it contains: id, item id, matched, shingles, containment.
 
     ``shingles`` counts the item's distinct shingles, ``matched`` those found.
-    Items of under five words or without text are never found, nor is anything
+    Items without words are never found, nor is anything
     in a text that is empty or null. Repeated rows of ``docs`` give repeated rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))

@@ -17,6 +17,9 @@ WORDS_AND_SIGNS = np.array([1 if b >= 128 or chr(b).isalnum() else 2 * (b > 32)
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
 SAME = np.arange(256, dtype=np.uint64)
 
+#: First bytes of the characters that ``unspaced`` looks for.
+LEADS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
 BASE = 0x9E3779B97F4A7C15
 STEP = 1 << 19
 _powers = [np.ones(1, np.uint64)] * 2
@@ -51,8 +54,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
-def tokens(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every token in order, and the position in ``texts`` of the text it stands in."""
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces between words begin and end: Han, Kana, Thai, Lao, Khmer, Burmese."""
+    at = np.flatnonzero(LEADS[data[:-2]])
+    one, two, three = data[at], data[at + 1], data[at + 2]
+    held = (one >= 0xE3) & (one <= 0xE9) | (one == 0xE0) & (two >= 0xB8) & (two <= 0xBB) | (one == 0xEF) & (two >= 0xA4) & (two <= 0xAB)
+    held |= (one == 0xE1) & (np.isin(two, [0x80, 0x81, 0x9E, 0x9F]) | (two == 0x82) & (three < 0xA0)) | (one == 0xF0) & (two >= 0xA0)
+    return at[held], at[held] + 3 + (one[held] == 0xF0)
+
+
+def tokens(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWER, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token in order, and the position in ``texts`` of the text it stands in.
+
+    With ``split`` each character of a script without spaces is a token.
+    """
     data, bounds = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -61,6 +76,10 @@ def tokens(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWE
     edge[0] = True
     np.not_equal(kind[1:], kind[:-1], out=edge[1:])
     edge[bounds[bounds < len(data)]] = True
+    if split:
+        begins, ends = unspaced(data)
+        edge[begins] = True
+        edge[ends[ends < len(data)]] = True
     edges = np.flatnonzero(edge)
     held = kind[edges] != 0
     starts, ends = edges[held], np.append(edges[1:], len(data))[held]

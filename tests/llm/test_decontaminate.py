@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 
 from starforge.llm import decontaminate, words
-from starforge.llm.decontaminate import contained_items, shingle_texts, without_items
+from starforge.llm.decontaminate import WORD, contained_items, shingle_texts, without_items
 from tests.llm.rows import ODD, documents
 
 
@@ -16,6 +16,25 @@ def test_word_hashes_tell_words_apart():
     assert [x.tolist() for x in words.tokens(pa.array(["", ""]))] == [[], []]
 
 
+def test_words_are_the_same_hashed_and_as_text():
+    rng = random.Random(5)
+    signs = "aZ9 .-é’“한ก๏ລမႠႭកᠠ漢字かカ。，豈ﬁ😀𠀀\u0800\u1100"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(500)]
+    hashes, text = words.tokens(pa.array(texts), split=True)
+    found = [w for t in texts for w in WORD.findall(t.encode().lower())]
+    assert len(found) == len(hashes) and len(set(found)) == len(set(hashes.tolist())) == len(set(zip(found, hashes.tolist())))
+    assert WORD.findall("漢字kana한국".encode()) == [x.encode() for x in ("漢", "字", "kana한국")]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Blue whale"), (2, "水的沸点是一百摄氏度"), (3, "น้ำเดือดที่ร้อยองศา"), (4, "?!"), (5, "東京")]
+    rows = [(1, "a BLUE, whale sings", "", ""), (2, "我们知道水的沸点是一百摄氏度。", "", ""), (3, "ครับน้ำเดือดที่ร้อยองศาครับ", "", ""),
+            (4, "blue whales ?! and a whale, blue", "", ""), (5, "私は東京に住む", "", ""), (6, "東の京", "", "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(documents(spark, rows), benchmark).collect()} == {(1, 1), (2, 2), (3, 3), (5, 5)}
+    assert {r.doc_id for r in without_items(documents(spark, rows), benchmark).collect()} == {4, 6}
+
+
 def test_contained_items_match_comparing_every_pair(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 3000)
     rng = random.Random(3)
@@ -30,9 +49,10 @@ def test_contained_items_match_comparing_every_pair(spark, monkeypatch):
     got = {(r.doc_id, r.item_id, r.matched, r.shingles) for r in contained_items(documents(spark, rows), benchmark).collect()}
     want = set()
     for item, text in items:
-        parts = set(shingle_texts(text or ""))
+        size = min(5, len(WORD.findall((text or "").encode())))
+        parts = set(shingle_texts(text, size)) if size else set()
         for doc, body, *_ in rows:
-            found = len(parts & set(shingle_texts(body or "")))
+            found = len(parts & set(shingle_texts(body or "", size)))
             if parts and found >= 0.8 * len(parts):
                 want.add((doc, item, found, len(parts)))
     assert got == want and len(want) > 50
