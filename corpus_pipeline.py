@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import decontaminate, line_dedup, packing, quality, simhash
+from starforge.llm.common import cut, text_or_empty
 from starforge.llm.queries import GOOD, table
 from starforge.session import new_run_dir
 from starforge.sources.tables import write_table
@@ -29,9 +30,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest id from each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document of the smallest id from each group of near-duplicates; where none has an id, one of the group.
+
+    A document without an id goes by a digest of its text, after all that have one.
+    """
+    digest = F.sha2(text_or_empty("text").cast("binary"), 256)
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                   F.when(F.isnull("doc_id"), digest).otherwise("").alias("digest"))
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key")
+    stay = cut(groups.filter("key = component_id").select("key.*").distinct())
+    named = docs.join(stay.filter("not unnamed").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    unnamed = docs.filter("doc_id is null").withColumn("digest", digest).join(stay.filter("unnamed").select("digest"), "digest", "left_semi")
+    return named.unionByName(unnamed.dropDuplicates(["digest"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
