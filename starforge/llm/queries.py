@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontaminate, exact_dedup, html_text, line_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
+from starforge.llm import (
+    collocations, decontaminate, exact_dedup, html_text, language, line_dedup, packing, quality, ranked_search, secret_scan, sharding, simhash, toxicity)
 from starforge.llm.common import text_or_empty
 from starforge.llm.labelled import held_out
 
@@ -91,3 +92,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of lines that stood in an earlier one, and how many lines went."""
     return line_dedup.without_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, as its bytes tell it."""
+    docs = table(spark, folder, "documents")
+    return language.predict(docs, language.train(docs)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

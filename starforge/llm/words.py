@@ -8,8 +8,11 @@ have equal hashes; different ones may rarely meet, so callers confirm matches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Classes of bytes: 0 separates tokens. All bytes of letters beyond ASCII count as letters.
 WORDS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
@@ -22,6 +25,7 @@ LEADS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
 
 BASE = 0x9E3779B97F4A7C15
 STEP = 1 << 19
+SLICE_BYTES = 4 << 20
 _powers = [np.ones(1, np.uint64)] * 2
 
 
@@ -54,6 +58,43 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take about ``most`` bytes at most; a longer text comes alone."""
+    for batch in batches:
+        ends, low = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)), 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + most, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Where to cut the bytes of texts into parts of about ``most`` bytes: at a text's end, or behind a byte of ``breaks``."""
+    low = 0
+    while low < len(data):
+        high, reach = len(data), low + most
+        while reach < len(data):
+            texts = bounds[np.searchsorted(bounds, reach, "right") - 1]
+            inside = np.flatnonzero(breaks[data[low:reach]][::-1][:most])
+            high = max(int(texts), reach - int(inside[0]) if len(inside) else 0)
+            if high > low:
+                break
+            high, reach = len(data), reach + most
+        yield low, high
+        low = high
+
+
+def strings(data: np.ndarray, held: np.ndarray, begins: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The runs of held bytes, cut also where texts begin, as byte strings, and where each starts."""
+    first = held.copy()
+    first[1:] &= ~held[:-1]
+    first[begins] = held[begins]
+    starts = np.flatnonzero(first)
+    offsets = np.cumsum(held, dtype=np.int64)[starts] - 1
+    kept = data[held]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(offsets, len(kept))), pa.py_buffer(kept)]), starts
+
+
 def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where characters of scripts without spaces between words begin and end: Han, Kana, Thai, Lao, Khmer, Burmese."""
     at = np.flatnonzero(LEADS[data[:-2]])
