@@ -17,6 +17,7 @@ only admit too many. A last reading spells out the phrases that were admitted an
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -33,22 +34,41 @@ SLOT_BITS = 26
 #: Phrases don't reach across these; space and tab part words within a piece.
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 BETWEEN = BREAKS | np.isin(np.arange(256), [9, 32])
+FOLD = words.LOWER.astype(np.uint8)
 SPACE = pa.scalar(" ", pa.large_string())
 NAMES = ["lang", "words", "phrase", "n"]
 PAGE_BITS = 15  # of the bitmaps that Spark's bitmap functions build
 
 
-def lengths(text: pa.Array, lang: pa.Array) -> Iterator[tuple]:
-    """The words of the texts part by part: word numbers, the words, language of each word, and whether the next word follows in the same piece."""
-    data, bounds = words.text_bytes(text)
+@dataclass
+class Part:
+    """The words of a part of the texts: their bytes, hashes and texts, and whether the next word follows in the same piece."""
+
+    data: np.ndarray
+    begins: np.ndarray
+    hashes: np.ndarray
+    text: np.ndarray
+    follows: np.ndarray
+
+    def strings(self) -> pa.DictionaryArray:
+        return words.strings(self.data, ~BETWEEN[self.data], self.begins)[0].dictionary_encode()
+
+
+def parts(texts: pa.Array) -> Iterator[Part]:
+    data, bounds = words.text_bytes(texts)
     for low, high in words.stretches(data, bounds, BREAKS):
-        part = words.LOWER.astype(np.uint8)[data[low:high]]
+        part = FOLD[data[low:high]]
         begins = bounds[np.searchsorted(bounds, low): np.searchsorted(bounds, high)] - low
-        found, starts = words.strings(part, ~BETWEEN[part], begins)
-        of = np.searchsorted(bounds, starts + low, "right") - 1
-        piece = np.cumsum(BREAKS[part], dtype=np.int64)[starts]
-        found = found.dictionary_encode()
-        yield found.indices.to_numpy().astype(np.int64), found.dictionary, lang[of], (piece[1:] == piece[:-1]) & (of[1:] == of[:-1])
+        edge = BETWEEN[part]
+        held = ~edge
+        edge[1:] |= edge[:-1]
+        edge[begins] = True
+        starts = np.flatnonzero(held & edge)  # a word begins behind a separator or where a text does
+        edge = np.append(~held[1:], True)
+        edge[begins[begins > 0] - 1] = True
+        text = np.searchsorted(bounds, starts + low, "right") - 1
+        piece = np.searchsorted(np.flatnonzero(BREAKS[part]), starts)
+        yield Part(part, begins, words.spans(part, starts, np.flatnonzero(held & edge) + 1, words.SAME), text, (piece[1:] == piece[:-1]) & (text[1:] == text[:-1]))
 
 
 class Admitted:
@@ -63,24 +83,24 @@ class Admitted:
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def runs(number: np.ndarray, hashes: np.ndarray, lang: np.ndarray, follows: np.ndarray, longest: int, slot_bits: int) -> Iterator[tuple]:
+def runs(part: Part, lang: np.ndarray, longest: int, slot_bits: int) -> Iterator[tuple]:
     """For each length the places where a phrase of it begins, and the slot of the phrase at every word."""
-    key = hashes[number] ^ words.mix(lang.astype(np.uint64) + np.uint64(1))
-    inside = np.ones(len(number), bool)
+    key = part.hashes ^ words.mix(lang.astype(np.uint64) + np.uint64(1))[part.text]
+    inside = np.ones(len(key), bool)
     for size in range(1, longest + 1):
         if size > 1:
-            key = words.mix(key[:-1] * np.uint64(words.BASE) + hashes[number[size - 1:]])
-            inside = inside[:-1] & follows[size - 2:]
+            key = words.mix(key[:-1] * np.uint64(words.BASE) + part.hashes[size - 1:])
+            inside = inside[:-1] & part.follows[size - 2:]
         yield size, inside, (key >> np.uint64(64 - slot_bits)).astype(np.int64)
 
 
-def counted(number, hashes, lang, follows, longest: int, slot_bits: int, now: Admitted, before: Admitted | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def counted(part: Part, lang: np.ndarray, longest: int, slot_bits: int, now: Admitted, before: Admitted | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length the places of phrases to count in this reading, and the slots.
 
     ``before`` is None in the first cycle, when nothing has been counted yet.
     """
     shorter = None
-    for size, inside, slots in runs(number, hashes, lang, follows, longest, slot_bits):
+    for size, inside, slots in runs(part, lang, longest, slot_bits):
         if size == 1:
             chosen = np.full(len(slots), before is None)
         else:
@@ -91,13 +111,11 @@ def counted(number, hashes, lang, follows, longest: int, slot_bits: int, now: Ad
         yield size, np.flatnonzero(chosen), slots
 
 
-def word_hashes(dictionary: pa.Array) -> np.ndarray:
-    """A hash of each word; equal words have equal hashes in every part of the corpus."""
-    data = np.frombuffer(dictionary.buffers()[2] or b"", np.uint8)
-    bounds = np.frombuffer(dictionary.buffers()[1], np.int64)[dictionary.offset: dictionary.offset + len(dictionary) + 1]
-    up, down = words.powers(len(data) + 1)
-    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64))
-    return words.mix((sums[bounds[1:]] - sums[bounds[:-1]]) * down[bounds[:-1]])
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and how often each occurs; much faster than hashing, as plain numbers sort fast."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.diff(np.append(first, len(values)))
 
 
 def admitted_slots(totals: DataFrame, least: int, slot_bits: int) -> np.ndarray:
@@ -122,11 +140,11 @@ def frequent_slots(texts: DataFrame, least: int, longest: int, shards: int, slot
         def run(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
             admits, admitted = Admitted(now.value), before and Admitted(before.value)
             for batch in words.slices(batches, "text"):
-                for number, dictionary, lang, follows in lengths(batch["text"], batch["lang_key"].to_numpy()):
-                    for _, at, slots in counted(number, word_hashes(dictionary), lang, follows, longest, slot_bits, admits, admitted):
+                for part in parts(batch["text"]):
+                    for _, at, slots in counted(part, batch["lang_key"].to_numpy(), longest, slot_bits, admits, admitted):
                         if len(at):
-                            tally = pc.value_counts(pa.array(slots[at].astype(np.int32)))
-                            yield pa.record_batch([tally.field(0), tally.field(1)], ["slot", "n"])
+                            slot, n = tally(slots[at].astype(np.int32))
+                            yield pa.record_batch([pa.array(slot), pa.array(n)], ["slot", "n"])
 
         found = texts.filter(F.col("shard") == step % shards).select("text", "lang_key").mapInArrow(run, "slot int, n long")
         rest = cut((found if rest is None else found.unionByName(rest)).groupBy("slot").agg(F.sum("n").alias("n")))
@@ -151,12 +169,12 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3, lang_col:
         for batch in words.slices(batches, "text"):
             names = batch["lang"].dictionary_encode()
             of_row = names.indices.to_numpy()
-            for number, dictionary, row, follows in lengths(batch["text"], np.arange(len(batch))):
-                code, width = of_row[row].astype(np.int64), max(len(dictionary), 1)
+            for part in parts(batch["text"]):
+                number, dictionary = (found := part.strings()).indices.to_numpy(), found.dictionary
+                code, width = of_row[part.text].astype(np.int64), max(len(dictionary), 1)
                 total = np.bincount(code, minlength=len(names.dictionary))
                 yield pa.record_batch([names.dictionary, pa.array(np.zeros(len(total), np.int32)), pa.array([""] * len(total)), pa.array(total)], NAMES)
-                keys = batch["lang_key"].to_numpy()[row]
-                for size, inside, slots in runs(number, word_hashes(dictionary), keys, follows, longest, slot_bits):
+                for size, inside, slots in runs(part, batch["lang_key"].to_numpy(), longest, slot_bits):
                     at = np.flatnonzero(inside & admits[slots])
                     at = at[code[at] >= 0]  # a phrase is known by the number of its beginning and its last word
                     phrase = pa.array(code[at] * width + number[at + size - 1]).dictionary_encode()

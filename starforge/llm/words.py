@@ -58,28 +58,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts take about ``most`` bytes at most; a longer text comes alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take about ``SLICE_BYTES`` at most; a longer text comes alone."""
     for batch in batches:
         ends, low = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)), 0
         while low < len(batch):
-            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + most, "right")))
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + SLICE_BYTES, "right")))
             yield batch.slice(low, high - low)
             low = high
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Where to cut the bytes of texts into parts of about ``most`` bytes: at a text's end, or behind a byte of ``breaks``."""
+def stretches(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where to cut the bytes of texts into parts of about ``SLICE_BYTES``: at a text's end, or behind a byte of ``breaks``."""
     low = 0
     while low < len(data):
-        high, reach = len(data), low + most
+        high, reach = len(data), low + SLICE_BYTES
         while reach < len(data):
             texts = bounds[np.searchsorted(bounds, reach, "right") - 1]
-            inside = np.flatnonzero(breaks[data[low:reach]][::-1][:most])
+            inside = np.flatnonzero(breaks[data[low:reach]][::-1])
             high = max(int(texts), reach - int(inside[0]) if len(inside) else 0)
             if high > low:
                 break
-            high, reach = len(data), reach + most
+            high, reach = len(data), reach + SLICE_BYTES
         yield low, high
         low = high
 
@@ -104,6 +104,19 @@ def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[held], at[held] + 3 + (one[held] == 0xF0)
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
+    """The hash of the bytes of each span; spans are in order and don't overlap."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STEP)), len(starts)))
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        low, high = starts[i], ends[j - 1]
+        up, down = powers(int(high - low))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((fold[data[low:high]] + np.uint64(1)) * up[: high - low], out=sums[1:])
+        hashes[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
+    return mix(hashes)
+
+
 def tokens(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWER, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every token in order, and the position in ``texts`` of the text it stands in.
 
@@ -124,15 +137,7 @@ def tokens(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWE
     edges = np.flatnonzero(edge)
     held = kind[edges] != 0
     starts, ends = edges[held], np.append(edges[1:], len(data))[held]
-    hashes = np.empty(len(starts), np.uint64)
-    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STEP)), len(starts)))
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        low, high = starts[i], ends[j - 1]
-        up, down = powers(int(high - low))
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((fold[data[low:high]] + np.uint64(1)) * up[: high - low], out=sums[1:])
-        hashes[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
-    return mix(hashes), np.searchsorted(bounds, starts, "right") - 1
+    return spans(data, starts, ends, fold), np.searchsorted(bounds, starts, "right") - 1
 
 
 def shingles(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
