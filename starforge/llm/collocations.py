@@ -37,7 +37,7 @@ BETWEEN = BREAKS | np.isin(np.arange(256), [9, 32])
 FOLD = words.LOWER.astype(np.uint8)
 SPACE = pa.scalar(" ", pa.large_string())
 NAMES = ["lang", "words", "phrase", "n"]
-PAGE_BITS = 15  # of the bitmaps that Spark's bitmap functions build
+PAGE = 1 << 17  # counters that travel together
 
 
 @dataclass
@@ -71,15 +71,13 @@ def parts(texts: pa.Array) -> Iterator[Part]:
         yield Part(part, begins, words.spans(part, starts, np.flatnonzero(held & edge) + 1, words.SAME), text, (piece[1:] == piece[:-1]) & (text[1:] == text[:-1]))
 
 
+@dataclass
 class Admitted:
-    """The slots that have reached the threshold, as a bitmap; None admits nothing."""
+    """The slots that have reached the threshold, as a bitmap."""
 
-    def __init__(self, bits: np.ndarray | None) -> None:
-        self.bits = bits
+    bits: np.ndarray
 
     def __getitem__(self, slots: np.ndarray) -> np.ndarray:
-        if self.bits is None:
-            return np.zeros(len(slots), bool)
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -118,38 +116,60 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-def admitted_slots(totals: DataFrame, least: int, slot_bits: int) -> np.ndarray:
-    """A bitmap of the slots with ``least`` or more, gathered as pages of 4 kB."""
-    pages = totals.filter(F.col("n") >= least).groupBy(F.shiftright("slot", PAGE_BITS).alias("page")).agg(
-        F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << PAGE_BITS) - 1)).alias("bits")).collect()
-    bits = np.zeros(1 << slot_bits - 3, np.uint8)
-    for page, held in pages:
-        at = page << PAGE_BITS - 3
-        bits[at: at + len(held)] = np.frombuffer(held, np.uint8)[: len(bits) - at]
-    return bits
+class Counters:
+    """How often each slot was counted, up to ``least``. They travel and are stored as compressed pages."""
+
+    def __init__(self, least: int, slots: int) -> None:
+        self.least, self.counts = least, np.zeros(slots, np.min_scalar_type(least))
+
+    def add(self, slots: np.ndarray, n: np.ndarray) -> None:
+        self.counts[slots] = np.minimum(self.counts[slots] + n, self.least)
+
+    def load(self, page: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(page, self.counts[:PAGE].nbytes, "zstd", asbytes=True), self.counts.dtype)
+
+    def pages(self) -> pa.RecordBatch:
+        pages = self.counts.reshape(-1, PAGE)
+        used = np.flatnonzero(pages.any(1))
+        return pa.record_batch([pa.array(used.astype(np.int32)), pa.array([pa.compress(pages[i].tobytes(), "zstd", asbytes=True) for i in used], pa.binary())], ["page", "counts"])
 
 
 def frequent_slots(texts: DataFrame, least: int, longest: int, shards: int, slot_bits: int) -> np.ndarray:
-    """Read the shards in cycles until every phrase of up to ``longest`` words whose parts are frequent has been counted in all of them."""
+    """Read the shards in cycles until every phrase of up to ``longest`` words whose parts are frequent has been counted in all of them.
+
+    Returns a bitmap of the slots with ``least`` or more.
+    """
     spark = texts.sparkSession
-    history, rest = [np.zeros(1 << slot_bits - 3, np.uint8)], None
+    history, totals = [np.zeros(1 << slot_bits - 3, np.uint8)], None
+
+    def merged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counters(least, PAGE)
+        for batch in batches:
+            for held in batch["counts"]:
+                total.add(slice(None), total.load(held.as_py()).astype(np.int64))
+        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([pa.compress(total.counts.tobytes(), "zstd", asbytes=True)], pa.binary()),
+                               pa.array([np.packbits(total.counts >= least, bitorder="little").tobytes()], pa.binary())], ["page", "counts", "admitted"])
+
     for step in range(longest * shards):
         now = spark.sparkContext.broadcast(history[step])
         before = spark.sparkContext.broadcast(history[step - shards]) if step >= shards else None
 
         def run(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
-            admits, admitted = Admitted(now.value), before and Admitted(before.value)
+            admits, admitted, total = Admitted(now.value), before and Admitted(before.value), Counters(least, 1 << slot_bits)
             for batch in words.slices(batches, "text"):
                 for part in parts(batch["text"]):
                     for _, at, slots in counted(part, batch["lang_key"].to_numpy(), longest, slot_bits, admits, admitted):
                         if len(at):
-                            slot, n = tally(slots[at].astype(np.int32))
-                            yield pa.record_batch([pa.array(slot), pa.array(n)], ["slot", "n"])
-
-        found = texts.filter(F.col("shard") == step % shards).select("text", "lang_key").mapInArrow(run, "slot int, n long")
-        rest = cut((found if rest is None else found.unionByName(rest)).groupBy("slot").agg(F.sum("n").alias("n")))
-        history.append(history[-1] | admitted_slots(rest, least, slot_bits))
-        rest = rest.filter(F.col("n") < least)
+                            total.add(*tally(slots[at].astype(np.int32)))
+            yield total.pages()
+
+        found = texts.filter(F.col("shard") == step % shards).select("text", "lang_key").mapInArrow(run, "page int, counts binary")
+        both = found if totals is None else found.unionByName(totals.select("page", "counts"))
+        totals = cut(both.groupBy("page").applyInArrow(merged, "page int, counts binary, admitted binary"))
+        bits = np.zeros_like(history[-1]).reshape(-1, PAGE // 8)
+        for page, held in totals.select("page", "admitted").collect():
+            bits[page] = np.frombuffer(held, np.uint8)
+        history.append(bits.ravel())
     return history[-1]
 
 

@@ -63,7 +63,7 @@ def test_phrases_equal_those_of_a_plain_count(spark, rows):
 
 def test_crowded_counters_many_shards_and_short_parts_change_nothing(spark, rows, monkeypatch):
     monkeypatch.setattr(words, "SLICE_BYTES", 500)
-    counts = {(r.lang, r.phrase): r.n for r in collocations.phrase_counts(documents(spark, rows), 5, 4, shards=3, slot_bits=15).collect()}
+    counts = {(r.lang, r.phrase): r.n for r in collocations.phrase_counts(documents(spark, rows), 5, 4, shards=3, slot_bits=17).collect()}
     assert counts == {(r.lang, r.phrase): r.n for r in collocations.phrase_counts(documents(spark, rows), 5, 4).collect()}
 
 
