@@ -30,7 +30,7 @@ from starforge.llm import words
 from starforge.llm.common import cut, text_or_empty
 
 SHARDS = 2
-SLOT_BITS = 26
+SLOT_BITS = 25
 #: Phrases don't reach across these; space and tab part words within a piece.
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 BETWEEN = BREAKS | np.isin(np.arange(256), [9, 32])
@@ -120,13 +120,15 @@ class Counters:
     """How often each slot was counted, up to ``least``. They travel and are stored as compressed pages."""
 
     def __init__(self, least: int, slots: int) -> None:
-        self.least, self.counts = least, np.zeros(slots, np.min_scalar_type(least))
+        self.least, self.counts = least, np.zeros(slots, np.min_scalar_type(2 * least))
 
     def add(self, slots: np.ndarray, n: np.ndarray) -> None:
-        self.counts[slots] = np.minimum(self.counts[slots] + n, self.least)
+        self.counts[slots] = np.minimum(self.counts[slots] + np.minimum(n, self.least).astype(self.counts.dtype), self.least)
 
-    def load(self, page: bytes) -> np.ndarray:
-        return np.frombuffer(pa.decompress(page, self.counts[:PAGE].nbytes, "zstd", asbytes=True), self.counts.dtype)
+    def merge(self, page: bytes) -> None:
+        """Add another page to this one."""
+        self.counts += np.frombuffer(pa.decompress(page, self.counts.nbytes, "zstd", asbytes=True), self.counts.dtype)
+        np.minimum(self.counts, self.least, out=self.counts)
 
     def pages(self) -> pa.RecordBatch:
         pages = self.counts.reshape(-1, PAGE)
@@ -146,7 +148,7 @@ def frequent_slots(texts: DataFrame, least: int, longest: int, shards: int, slot
         total = Counters(least, PAGE)
         for batch in batches:
             for held in batch["counts"]:
-                total.add(slice(None), total.load(held.as_py()).astype(np.int64))
+                total.merge(held.as_py())
         yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([pa.compress(total.counts.tobytes(), "zstd", asbytes=True)], pa.binary()),
                                pa.array([np.packbits(total.counts >= least, bitorder="little").tobytes()], pa.binary())], ["page", "counts", "admitted"])
 
