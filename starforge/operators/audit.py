@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starforge.functions.amounts import to_amount
-from starforge.operators.mart import DIMENSION_KEYS, star
+from starforge.operators.keysets import counts_in, key_pairs, key_words, missing_words, repeated_words, stored
+from starforge.operators.mart import DIMENSION_KEYS, star, used_keys
 
 TOTAL_TYPE = DecimalType(28, 2)
+TOTAL_COLUMNS = ("amount", "source_system", "layer")
 
 
 def total(df: DataFrame, amount: Column, labels: dict, by: Sequence[str] = ()) -> DataFrame:
@@ -35,15 +37,30 @@ def reconcile(landing: list[tuple[DataFrame, str]], fact: DataFrame, mart_fact:
     ``landing`` holds (feed with ``amount_text``, source label) pairs.
     """
     landing_layer, integration_layer, mart_layer = layers
-    parts = [total(df, to_amount("amount_text"), {"source_system": src, "layer": landing_layer})
-             for df, src in landing]
-    parts.append(total(fact, F.col("amount"), {"layer": integration_layer}, by=["source_system"]))
-    parts.append(total(star(mart_fact.select("amount", "source_system", *[k for k, _ in DIMENSION_KEYS.values()]),
-                            mart_dims), F.col("amount"), {"layer": mart_layer}, by=["source_system"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("amount", "source_system", "layer")
+    return union_all([
+        landing_totals(landing, landing_layer),
+        total(fact, F.col("amount"), {"layer": integration_layer}, by=["source_system"]).select(*TOTAL_COLUMNS),
+        total(joined_fact(mart_fact, mart_dims), F.col("amount"), {"layer": mart_layer}, by=["source_system"]).select(*TOTAL_COLUMNS)])
+
+
+def landing_totals(landing: list[tuple[DataFrame, str]], layer: str) -> DataFrame:
+    return union_all([total(df, to_amount("amount_text"), {"source_system": src, "layer": layer}).select(*TOTAL_COLUMNS) for df, src in landing])
+
+
+def keys_resolve(used: DataFrame, dims: dict) -> bool:
+    """Whether every used key stands exactly once in its dimension, so that the star join neither loses nor multiplies a row."""
+    held = stored(dimension_words(dims))
+    return missing_words(used, held).isEmpty() and repeated_words(held).isEmpty()
+
+
+def joined_fact(fact: DataFrame, dims: dict, used: DataFrame | None = None) -> DataFrame:
+    """amount and source_system of the fact rows as they come out of the join with every dimension.
+
+    The join is carried out only where it can change anything. ``used`` are the fact's key sets, if known.
+    """
+    if not keys_resolve(used_keys(fact) if used is None else used, dims):
+        fact = star(fact.select("amount", "source_system", *[k for k, _ in DIMENSION_KEYS.values()]), dims)
+    return fact.select("amount", "source_system")
 
 
 def reconcile_differences(reconciled: DataFrame, layers: tuple[str, str, str]) -> DataFrame:
@@ -69,22 +86,31 @@ def reconcile_differences(reconciled: DataFrame, layers: tuple[str, str, str]) -
     )
 
 
-def key_violations(dim: DataFrame, key: str, table_name: str) -> DataFrame:
-    """NULL or repeated key values of a dimension."""
-    counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counts.filter(F.col(key).isNull() | (F.col("occurrences") > 1)).select(
-        F.lit(table_name).alias("table_name"), F.col(key).cast("long").alias("key_value"),
-        F.when(F.col(key).isNull(), F.lit("null")).otherwise(F.lit("repeated")).alias("problem"),
-        "occurrences")
+def dimension_words(dims: dict) -> DataFrame:
+    """The key sets of all dimensions."""
+    return union_all([key_words(dims[name], {name: key}) for name, (_, key) in DIMENSION_KEYS.items()])
+
 
+def key_violations(dims: dict) -> DataFrame:
+    """NULL or repeated key values of the dimensions. No dimension is grouped by key but where its key set gives cause to."""
+    wrong = stored(repeated_words(dimension_words(dims)))
+    pairs = union_all([key_pairs(dims[name], {name: key}) for name, (_, key) in DIMENSION_KEYS.items()])
+    counts = counts_in(pairs if not wrong.isEmpty() else pairs.limit(0), wrong)
+    return counts.filter("key IS NULL OR rows > 1").select(
+        F.col("set_name").alias("table_name"), F.col("key").alias("key_value"),
+        F.when(F.col("key").isNull(), F.lit("null")).otherwise(F.lit("repeated")).alias("problem"), F.col("rows").alias("occurrences"))
 
-def orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Fact key values (NULL included) with no member in the dimension, and their row counts."""
-    counts = fact.groupBy(F.col(fact_key).alias("_k")).agg(F.count(F.lit(1)).alias("fact_rows"))
-    members = dim.select(F.col(dim_key).alias("_m")).distinct()
-    missing = counts.join(members, F.col("_k") == F.col("_m"), "left_anti")
-    return missing.select(F.lit(fact_key).alias("fact_column"), F.col("_k").cast("long").alias("key_value"),
-                          "fact_rows")
+
+def orphans(fact: DataFrame, dims: dict) -> DataFrame:
+    """Fact key values (NULL included) with no member in their dimension, and their row counts: table_name, fact_column, key_value, fact_rows.
+
+    Key sets from one pass over the fact say whether there are any; only then are rows counted.
+    """
+    lost = stored(missing_words(used_keys(fact), dimension_words(dims)))
+    pairs = key_pairs(fact, {name: key for name, (key, _) in DIMENSION_KEYS.items()})
+    columns = F.create_map(*[F.lit(x) for name, (key, _) in DIMENSION_KEYS.items() for x in (name, key)])
+    return counts_in(pairs if not lost.isEmpty() else pairs.limit(0), lost).select(
+        F.col("set_name").alias("table_name"), columns[F.col("set_name")].alias("fact_column"), F.col("key").alias("key_value"), F.col("rows").alias("fact_rows"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.keysets import in_set, key_words, stored
+
 MART_FACT_COLUMNS = [
     "row_id", "id", "unit_key", "class_key", "date_key", "date_key_end", "contractor_key", "manager_key",
     "act_key", "amount", "duration_days", "source_system", "load_timestamp",
@@ -40,18 +42,19 @@ def publish_fact(fact: DataFrame, cols=MART_FACT_COLUMNS) -> DataFrame:
     return fact.select(*cols)
 
 
-def used_keys(fact: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
-    """Distinct key values of a fact column (deduplicated map-side before the shuffle)."""
-    return fact.select(F.col(fact_key).alias(dim_key)).distinct()
+def used_keys(fact: DataFrame) -> DataFrame:
+    """The keys that the fact uses of every dimension, as bitmaps, from one pass over its key columns."""
+    return stored(key_words(fact, {name: key for name, (key, _) in DIMENSION_KEYS.items()}))
 
 
-def prune(dim: DataFrame, fact: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
-    """Members of ``dim`` whose key occurs in the fact column; columns unchanged."""
-    return dim.join(used_keys(fact, fact_key, dim_key), dim_key, "left_semi")
+def prune(name: str, dim: DataFrame, used: DataFrame) -> DataFrame:
+    """Members of a dimension whose key is used; columns unchanged."""
+    return in_set(dim, DIMENSION_KEYS[name][1], used, name)
 
 
 def prune_all(dims: dict, fact: DataFrame) -> dict:
-    return {name: prune(dims[name], fact, fk, dk) for name, (fk, dk) in DIMENSION_KEYS.items()}
+    used = used_keys(fact)
+    return {name: prune(name, dims[name], used) for name in DIMENSION_KEYS}
 
 
 def star(fact: DataFrame, dims: dict, columns: dict | None = None) -> DataFrame:

@@ -8,27 +8,33 @@ pointer swap make the run the published one, so readers of either layer see
 the previous complete run or this one, never a mix, and a stopped run leaves
 nothing visible. A rerun starts again from the landing tables.
 
-Row counts are gathered while the tables are written (``DataFrame.observe``),
-so no table is read again just to count it.
+Row counts, and the amounts of each source, are gathered while the tables are
+written (``DataFrame.observe``), so no table is read again just to count or
+reconcile it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators import audit
 from starforge.operators.dimensions import NATURAL_KEYS, member_changes, ordered
-from starforge.operators.mart import DIMENSION_KEYS, Mart, prune, publish_fact
+from starforge.operators.mart import DIMENSION_KEYS, Mart, prune, publish_fact, used_keys
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts, read_delivery
 from starforge.session import new_run_dir, work_dir
-from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run
+from starforge.sources.landing import FEED_A, FEED_B, SOURCE_A, SOURCE_B, table_path
+from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run, write_text_file
 
 # Integration-layer table names of the load steps.
-STEP_TABLES = {"staged": "staged_feeds", "manager_mapping": "manager_mapping", "fact": "fact_assignments",
+FACT = "fact_assignments"
+RECORDS = "load_records"
+SOURCES = (SOURCE_A, SOURCE_B)
+STEP_TABLES = {"staged": "staged_feeds", "manager_mapping": "manager_mapping", "fact": FACT,
                **{name: name for name in DIMENSION_KEYS}}
 
 
@@ -44,7 +50,14 @@ class WarehouseRun:
         self.warehouse_dir = warehouse_dir.rstrip("/")
         self.run_name = f"run-{uuid.uuid4().hex}"
         self.counts: list[tuple[str, str, int]] = []
+        self.totals: dict[str, list[tuple]] = {}
         self.stop_after = stop_after
+        self.record("started")
+
+    def record(self, event: str, **facts) -> None:
+        """Note an event of this run in the warehouse's load records, which outlive the run's tables."""
+        line = {"run": self.run_name, "event": event, "at": dt.datetime.now(dt.timezone.utc).isoformat(), **facts}
+        write_text_file(self.spark, f"{self.warehouse_dir}/{RECORDS}/{self.run_name}-{event}.json", json.dumps(line) + "\n")
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.warehouse_dir}/{self.run_name}/{layer}/{table}"
@@ -53,11 +66,24 @@ class WarehouseRun:
         if self.stop_after is not None and len(self.counts) >= self.stop_after:
             raise LoadStopped(f"stopped after {len(self.counts)} tables")
         obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(self.path(layer, table))
-        self.counts.append((layer, table, int(obs.get["rows"])))
+        measures = [F.count(F.lit(1)).alias("rows")]
+        if table == FACT:
+            for i, source in enumerate(SOURCES):
+                own = F.col("source_system") == source
+                measures += [F.count_if(own).alias(f"rows_{i}"), F.sum(F.when(own, F.col("amount"))).alias(f"amount_{i}")]
+        df.observe(obs, *measures).write.parquet(self.path(layer, table))
+        seen = obs.get
+        self.counts.append((layer, table, int(seen["rows"])))
+        if table == FACT:
+            self.totals[layer] = [(seen[f"amount_{i}"], source, layer) for i, source in enumerate(SOURCES) if seen[f"rows_{i}"]]
         return self.spark.read.parquet(self.path(layer, table))
 
     def publish(self) -> None:
+        """Make this run the one that readers see, and record what its mart holds."""
+        totals = self.totals.get(DWH, [])
+        amounts = [amount for amount, *_ in totals if amount is not None]
+        rows = next((n for layer, table, n in self.counts if (layer, table) == (DWH, FACT)), 0)
+        self.record("finished", fact_rows=rows, amount=str(sum(amounts)) if amounts else None)
         publish_pointer(self.spark, self.warehouse_dir, self.run_name)
 
     def remove(self) -> None:
@@ -98,15 +124,51 @@ def load_delivery(spark: SparkSession, delivery: tuple[DataFrame, DataFrame, Dat
     dims = {name: wh.dims[name] for name in DIMENSION_KEYS}
     wh.manager_mapping
     fact = wh.fact
-    mart_fact = run.write(DWH, "fact_assignments", publish_fact(fact))
-    mart_dims = {name: run.write(DWH, name, _ordered_calendar(name, prune(dims[name], mart_fact, fk, dk)))
-                 for name, (fk, dk) in DIMENSION_KEYS.items()}
-    run.write(DWH, "check_amount", audit.reconcile(landing_amounts(wh), fact, mart_fact, mart_dims,
-                                                   (LANDING, INTEGRATION, DWH)))
+    mart_fact = run.write(DWH, FACT, publish_fact(fact))
+    used = used_keys(mart_fact)
+    mart_dims = {name: run.write(DWH, name, _ordered_calendar(name, prune(name, dims[name], used))) for name in DIMENSION_KEYS}
+    run.write(DWH, "check_amount", reconciled(run, wh, mart_fact, mart_dims, used))
     run.publish()
     return spark.createDataFrame(run.counts, "layer string, table_name string, row_count bigint")
 
 
+def reconciled(run: WarehouseRun, wh: AssignmentsWarehouse, mart_fact: DataFrame, mart_dims: dict[str, DataFrame], used: DataFrame) -> DataFrame:
+    """Total amount per source at landing, integration and mart, from what was observed while the facts were written.
+
+    Only if a mart dimension lacks or repeats a key is the star join carried out to get the mart's totals.
+    """
+    sound = audit.keys_resolve(used, mart_dims)
+    known = totals_table(wh.spark, run.totals[INTEGRATION] + (run.totals[DWH] if sound else []))
+    out = audit.landing_totals(landing_amounts(wh), LANDING).unionByName(known)
+    if sound:
+        return out
+    joined = audit.joined_fact(mart_fact, mart_dims, used)
+    return out.unionByName(audit.total(joined, F.col("amount"), {"layer": DWH}, by=["source_system"]))
+
+
+def totals_table(spark: SparkSession, totals: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(totals, "amount decimal(28,2), source_system string, layer string")
+
+
+def landing_version(spark: SparkSession, root: str) -> str:
+    """A name for the landing files as they are now: their paths, sizes and times of change."""
+    paths = [table_path(root, table) for table in (FEED_A.table, FEED_B.table, "manager_aliases")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "version-{}-{}".format(*files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
+def loaded(spark: SparkSession, root: str) -> str:
+    """The folder of a warehouse that was published from the landing files as they are now.
+
+    The first caller loads it. Reports and checks after that read what is published.
+    """
+    warehouse_dir = f"{work_dir(spark)}/loaded/{landing_version(spark, root)}"
+    if published_run(spark, warehouse_dir) is None:
+        run_load(spark, root, warehouse_dir)
+    return warehouse_dir
+
+
 def read_layer_table(spark: SparkSession, warehouse_dir: str, layer: str, table: str) -> DataFrame | None:
     """A table of the published run; None when no run has been published."""
     run = published_run(spark, warehouse_dir)
@@ -133,6 +195,24 @@ def refresh(spark: SparkSession, delivery: tuple[DataFrame, DataFrame, DataFrame
         for name, natural in NATURAL_KEYS.items()])
 
 
+def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row per load recorded in a warehouse, first to last: load_number, run, status, fact_rows, amount.
+
+    status is 'current' for the published load, 'superseded' for other complete
+    ones, and 'stopped' for those that never finished or are still running. The folders of
+    superseded and stopped runs, named by ``run``, hold nothing that readers need.
+    """
+    records = spark.read.schema("run string, event string, at string, fact_rows long, amount string").json(f"{warehouse_dir}/{RECORDS}")
+    finished = F.col("event") == "finished"
+    loads = records.groupBy("run").agg(
+        F.min("at").alias("at"), F.max(finished).alias("finished"), F.max("fact_rows").alias("fact_rows"),
+        F.max(F.col("amount").cast("decimal(28,2)")).alias("amount"))
+    current = F.col("run").eqNullSafe(F.lit(published_run(spark, warehouse_dir)))
+    return loads.select(
+        F.row_number().over(Window.orderBy("at", "run")).alias("load_number"), "run",  # a row per load, not per assignment
+        F.when(current, "current").when(F.col("finished"), "superseded").otherwise("stopped").alias("status"), "fact_rows", "amount")
+
+
 def published_mart(spark: SparkSession, warehouse_dir: str) -> Mart | None:
     """The mart of the published run, for reports; None when no run has been published."""
     run = published_run(spark, warehouse_dir)
@@ -190,4 +270,4 @@ def warehouse_run_expiry(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(stored, "layer string, table_name string, stored_copies bigint, row_count bigint")
 
 
-__all__ = ["POINTER", "run_load", "load_delivery", "refresh", "warehouse_run_expiry", "read_layer_table", "published_mart", "assignments_warehouse_load", "warehouse_restart"]
+__all__ = ["POINTER", "run_load", "load_delivery", "refresh", "warehouse_run_expiry", "read_layer_table", "published_mart", "loaded", "load_history", "assignments_warehouse_load", "warehouse_restart"]

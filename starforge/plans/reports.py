@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import key_to_date
-from starforge.operators.audit import TOTAL_TYPE, union_all
+from starforge.operators.audit import TOTAL_TYPE, joined_fact, union_all
 from starforge.operators.dimensions import UNKNOWN_KEY
 from starforge.operators.facts import LOOKUPS
 from starforge.operators.mart import DIMENSION_KEYS, Mart, star
-from starforge.plans.assignments import landing_amounts, warehouse
+from starforge.plans import load
+from starforge.plans.assignments import DWH, INTEGRATION, landing_amounts, warehouse
 from starforge.plans.star_schema import publish_mart
 from starforge.session import new_run_dir
 from starforge.sources.landing import SOURCE_A, SOURCE_B
@@ -130,33 +131,19 @@ def mart_report_book(spark: SparkSession, root: str) -> DataFrame:
     return union_all(totals)
 
 
-def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
-    """Every mart fact row with the attributes of its seven dimensions.
+def star_view(mart: Mart) -> DataFrame:
+    """Every mart fact row with the attributes of its seven dimensions."""
+    start = {"date": "start_date", "month_name": "start_month_name", "quarter": "start_quarter", "day_name": "start_day_name"}
+    dims = mart.dims | {"dim_start_date": mart.dims["dim_start_date"].withColumnsRenamed(start),
+                        "dim_end_date": mart.dims["dim_end_date"].withColumnRenamed("date_end", "end_date")}
+    columns = {"dim_unit": ["unit"], "dim_classification": ["class_code", "class_description"], "dim_contractor": ["contractor"],
+               "dim_manager": ["manager"], "dim_act": ["act_number", "act_year"], "dim_start_date": list(start.values()), "dim_end_date": ["end_date"]}
+    return star(mart.fact, dims, columns).select("row_id", "source_system", "amount", "duration_days", *[c for names in columns.values() for c in names])
 
-    An inner join with a dimension keeps the same rows as the join with its
-    pruned mart version (pruning removes only members no fact row uses), so
-    the view joins the dimensions directly and skips the pruning pass.
-    """
-    wh = warehouse(spark, root, lazy=True)
-    d = wh.dims
-    out = wh.mart_fact.select("row_id", "source_system", "amount", "duration_days",
-                              *[fk for fk, _ in DIMENSION_KEYS.values()])
-    joins = [
-        ("unit_key", d["dim_unit"].select("unit_key", "unit")),
-        ("class_key", d["dim_classification"].select("class_key", "class_code", "class_description")),
-        ("contractor_key", d["dim_contractor"].select("contractor_key", "contractor")),
-        ("manager_key", d["dim_manager"].select("manager_key", "manager")),
-        ("act_key", d["dim_act"].select("act_key", "act_number", "act_year")),
-        ("date_key", d["dim_start_date"].select(
-            "date_key", F.col("date").alias("start_date"), F.col("month_name").alias("start_month_name"),
-            F.col("quarter").alias("start_quarter"), F.col("day_name").alias("start_day_name"))),
-        ("date_key_end", d["dim_end_date"].select("date_key_end", F.col("date_end").alias("end_date"))),
-    ]
-    for key, dim in joins:
-        out = out.join(dim, key, "inner")
-    return out.select("row_id", "source_system", "amount", "duration_days", "unit", "class_code",
-                      "class_description", "contractor", "manager", "act_number", "act_year", "start_date",
-                      "start_month_name", "start_quarter", "start_day_name", "end_date")
+
+def mart_star_view(spark: SparkSession, root: str) -> DataFrame:
+    """The published mart as one wide table."""
+    return star_view(load.published_mart(spark, load.loaded(spark, root)))
 
 
 def class_recode_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -206,32 +193,30 @@ def unmatched_lookup_values(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_pruning_summary(spark: SparkSession, root: str) -> DataFrame:
     """Integration members against published mart members per dimension."""
-    wh = warehouse(spark, root)
+    warehouse_dir = load.loaded(spark, root)
     members = union_all([
-        df.select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.col(dk).alias("key"))
-        for name, (_, dk) in DIMENSION_KEYS.items()
-        for layer, df in (("integration", wh.dims[name]), ("mart", wh.mart_dims[name]))
-    ])
-    in_mart = F.col("layer") == "mart"
+        load.read_layer_table(spark, warehouse_dir, layer, name).select(
+            F.lit(name).alias("table_name"), F.lit(layer == DWH).alias("in_mart"), F.col(dk).alias("key"))
+        for name, (_, dk) in DIMENSION_KEYS.items() for layer in (INTEGRATION, DWH)])
     return members.groupBy("table_name").agg(
-        F.count_if(~in_mart).alias("integration_members"), F.count_if(in_mart).alias("mart_members"),
-        F.max(in_mart & (F.col("key") == UNKNOWN_KEY)).alias("unknown_kept"),
+        F.count_if(~F.col("in_mart")).alias("integration_members"), F.count_if("in_mart").alias("mart_members"),
+        F.max(F.col("in_mart") & (F.col("key") == UNKNOWN_KEY)).alias("unknown_kept"),
     ).select("table_name", "integration_members", "mart_members",
              (F.col("integration_members") - F.col("mart_members")).alias("pruned"), "unknown_kept")
 
 
 def load_row_invariants(spark: SparkSession, root: str) -> DataFrame:
     """Per source: rows at landing, with an amount, staged, in the fact and in the star join."""
-    wh = warehouse(spark, root)
+    warehouse_dir = load.loaded(spark, root)
     landing = union_all([df.select(F.lit(src).alias("source_system"), "amount_text")
-                         for df, src in landing_amounts(wh)])
-    joined = star(wh.mart_fact.select("source_system", *[k for k, _ in DIMENSION_KEYS.values()]), wh.mart_dims)
+                         for df, src in landing_amounts(warehouse(spark, root, lazy=True))])
+    mart = load.published_mart(spark, warehouse_dir)
     stages = union_all([
         landing.select("source_system", F.lit("landing_rows").alias("stage")),
         landing.filter(F.col("amount_text").isNotNull()).select("source_system", F.lit("amount_rows").alias("stage")),
-        wh.staged.select("source_system", F.lit("staged_rows").alias("stage")),
-        wh.fact.select("source_system", F.lit("fact_rows").alias("stage")),
-        joined.select("source_system", F.lit("mart_rows").alias("stage")),
+        load.read_layer_table(spark, warehouse_dir, INTEGRATION, "staged_feeds").select("source_system", F.lit("staged_rows").alias("stage")),
+        load.read_layer_table(spark, warehouse_dir, INTEGRATION, "fact_assignments").select("source_system", F.lit("fact_rows").alias("stage")),
+        joined_fact(mart.fact, mart.dims).select("source_system", F.lit("mart_rows").alias("stage")),
     ])
     names = ["landing_rows", "amount_rows", "staged_rows", "fact_rows", "mart_rows"]
     sources = (SOURCE_A, SOURCE_B)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starforge.operators import audit
 from starforge.operators.mart import DIMENSION_KEYS, Mart, prune_all, publish_fact
-from starforge.plans.assignments import DWH, INTEGRATION, LANDING, landing_amounts, warehouse
+from starforge.plans import load
+from starforge.plans.assignments import DWH, INTEGRATION, LANDING, warehouse
 from starforge.session import new_run_dir
 from starforge.sources.landing import SOURCE_A, SOURCE_B
 from starforge.sources.tables import write_table
@@ -111,9 +112,8 @@ def data_mart_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Total amount per source at landing, integration and mart (through the star join)."""
-    wh = warehouse(spark, root)
-    return audit.reconcile(landing_amounts(wh), wh.fact, wh.mart_fact, wh.mart_dims, LAYERS)
+    """Total amount per source at landing, integration and mart, as reconciled when the warehouse was published."""
+    return load.read_layer_table(spark, load.loaded(spark, root), DWH, "check_amount")
 
 
 def reconcile_differences(spark: SparkSession, root: str) -> DataFrame:
@@ -123,13 +123,10 @@ def reconcile_differences(spark: SparkSession, root: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """NULL or repeated surrogate keys in the seven mart dimensions (none when correct)."""
-    wh = warehouse(spark, root)
-    return audit.union_all([audit.key_violations(wh.mart_dims[name], dk, name)
-                            for name, (_, dk) in DIMENSION_KEYS.items()])
+    return audit.key_violations(load.published_mart(spark, load.loaded(spark, root)).dims)
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Mart fact key values without a member in their mart dimension (none when correct)."""
-    wh = warehouse(spark, root)
-    return audit.union_all([audit.orphans(wh.mart_fact, fk, wh.mart_dims[name], dk)
-                            for name, (fk, dk) in DIMENSION_KEYS.items()])
+    mart = load.published_mart(spark, load.loaded(spark, root))
+    return audit.orphans(mart.fact, mart.dims).drop("table_name")

@@ -62,6 +62,16 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """A small UTF-8 text file, written through the cluster file system; the path must be new."""
+    _, fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def publish_pointer(spark: SparkSession, layer_dir: str, run_name: str) -> None:
     """Make ``run_name`` the published run of a layer.
 
@@ -69,12 +79,9 @@ def publish_pointer(spark: SparkSession, layer_dir: str, run_name: str) -> None:
     one, which is a single metadata operation on HDFS-like file systems.
     """
     jvm, fs, final = _fs(spark, f"{layer_dir}/{POINTER}")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{layer_dir}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(staged, False)
-    try:
-        out.write(bytearray(run_name.encode("utf-8")))
-    finally:
-        out.close()
+    name = f"{layer_dir}/.{POINTER}.{uuid.uuid4().hex}"
+    write_text_file(spark, name, run_name)
+    staged = jvm.org.apache.hadoop.fs.Path(name)
     if fs.exists(final):
         # Hadoop's rename does not overwrite; FileContext.rename with OVERWRITE does.
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.amounts import is_well_formed
 from starforge.operators.conform import stamp
-from starforge.plans import load, star_schema
+from starforge.plans import checks, load, star_schema
 from starforge.operators.keys import dense_ids, dense_row_ids
-from starforge.operators.mart import DIMENSION_KEYS
+from starforge.operators import audit, keysets
+from starforge.operators.mart import DIMENSION_KEYS, Mart
 from starforge.operators.quality import CODE_DATE_ORDER, CODE_MISSING_AMOUNT, CODE_MISSING_MANAGER
 from starforge.plans.assignments import AssignmentsWarehouse
 from starforge.sources.landing import COLLAB_SCHEMA, CONFERRED_SCHEMA, SOURCE_A, SOURCE_B
@@ -172,16 +174,59 @@ def test_published_mart_holds_every_assignment_and_only_used_members(spark, sf00
 
 
 def test_planted_faults_are_reported(spark, sf0001):
-    from starforge.operators.audit import key_violations, orphans
-    wh = AssignmentsWarehouse.from_dir(spark, sf0001)
-    dim = wh.mart_dims["dim_unit"]
-    some_key = dim.filter("unit_key > 0").first()["unit_key"]
-    doubled = dim.unionByName(dim.filter(F.col("unit_key") == some_key))
-    assert [(r["key_value"], r["problem"]) for r in key_violations(doubled, "unit_key", "dim_unit").collect()] == [
-        (some_key, "repeated")]
-    missing = dim.filter(F.col("unit_key") != some_key)
-    lost = orphans(wh.mart_fact, "unit_key", missing, "unit_key").collect()
-    assert [r["key_value"] for r in lost] == [some_key]
+    mart = load.published_mart(spark, load.loaded(spark, sf0001))
+    assert audit.key_violations(mart.dims).collect() == [] and audit.orphans(mart.fact, mart.dims).collect() == []
+    dim = mart.dims["dim_unit"]
+    one, two = [r["unit_key"] for r in dim.filter("unit_key > 0").limit(2).collect()]
+    nothing = dim.filter(F.col("unit_key") == two).withColumn("unit_key", F.lit(None).cast("long"))
+    faulty = mart.dims | {"dim_unit": dim.filter(F.col("unit_key") != two).unionByName(dim.filter(F.col("unit_key").isin(one, -1))).unionByName(nothing)}
+    assert sorted(map(tuple, audit.key_violations(faulty).collect()), key=str) == sorted(
+        [("dim_unit", one, "repeated", 2), ("dim_unit", -1, "repeated", 2), ("dim_unit", None, "null", 1)], key=str)
+    unkeyed = mart.fact.limit(3).withColumn("act_key", F.lit(None).cast("long"))
+    fact = mart.fact.unionByName(unkeyed)
+    lost = {(r["fact_column"], r["key_value"]): r["fact_rows"] for r in audit.orphans(fact, faulty).collect()}
+    assert lost == {("unit_key", two): fact.filter(F.col("unit_key") == two).count(), ("act_key", None): 3}
+    rows = {(r["check_name"], r["subject"]): r["violations"] for r in checks.check_tables(
+        Mart(fact, faulty), mart.fact, load.read_layer_table(spark, load.loaded(spark, sf0001), "openbo_dwh", "check_amount").filter(
+            "layer = 'openbo_landing'")).collect()}
+    assert len(rows) == 18 and {k for k, n in rows.items() if n} == {
+        ("primary_key", "dim_unit"), ("foreign_key", "dim_unit"), ("foreign_key", "dim_act"), ("mart_amount", SOURCE_A), ("mart_amount", SOURCE_B)}
+
+
+def test_key_sets_equal_sets_of_keys(spark):
+    keys = [-1, -1, 0, 1, 63, 64, 65, 127, 128, 20250101, None, None, 2 ** 40]
+    frame = spark.createDataFrame([(k, k) for k in keys], "a long, b long").repartition(3)
+    words = keysets.key_words(frame, {"a": "a", "b": "b"})
+    wide = spark.range(-3, 200).withColumnRenamed("id", "k")
+    assert [r.k for r in keysets.in_set(wide, "k", words, "a").orderBy("k").collect()] == [-1, 0, 1, 63, 64, 65, 127, 128]
+    counted = keysets.counts_in(keysets.key_pairs(frame, {"a": "a"}), words).collect()
+    assert {r["key"]: r["rows"] for r in counted} == {k: keys.count(k) for k in keys}
+    assert keysets.missing_words(words, words).select("set_name", "word").distinct().count() == 2  # the NULL keys
+
+
+def test_checks_read_what_is_published_until_the_landing_files_change(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    for name in ("collab_assignments", "conferred_assignments", "manager_aliases"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), root)
+    first = load.loaded(spark, root)
+    run = published_run(spark, first)
+    assert load.loaded(spark, root) == first and published_run(spark, first) == run
+    shutil.copy(os.path.join(sf0001, "../sf0.01/conferred_assignments.parquet"), root)
+    assert load.loaded(spark, root) != first
+
+
+def test_load_records_outlive_the_tables(spark, sf0001, tmp_path):
+    runs, target = [], str(tmp_path)
+    load.run_load(spark, sf0001, target, runs=runs)
+    with pytest.raises(load.LoadStopped):
+        load.run_load(spark, sf0001, target, stop_after=3, runs=runs)
+    load.run_load(spark, sf0001, target, runs=runs)
+    for _ in range(2):
+        rows = load.load_history(spark, target).orderBy("load_number").collect()
+        assert [(r["run"], r["status"]) for r in rows] == list(zip([r.run_name for r in runs], ["superseded", "stopped", "current"]))
+        assert rows[0][3:] == rows[2][3:] and rows[0]["fact_rows"] == load.published_mart(spark, target).fact.count() and rows[1]["fact_rows"] is None
+        for run in runs:
+            run.remove()
 
 
 def _tree(plan: str) -> list[str]:
