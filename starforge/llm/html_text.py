@@ -8,10 +8,12 @@ The result is a wrapper, a regular expression without unions, such as
 ``body(nav(ul(li+)) div.ad? article(h1 p+) footer)``. Its slots are sorted once
 for each host into main text and the rest.
 
-A text that most pages with a slot have there belongs to the template, as menus and
-notices do, and is no main text under whatever class name. Pages can be copies of
-each other, with another advertisement perhaps. So those with the same longest
-text, in the article if there is one, count as one page.
+A text that most pages with a slot have there is shared. An element whose texts are all
+shared belongs to the template, as menus and notices do, and is no main text under
+whatever class name. Shared headings and sentences among a page's own texts stay,
+and so does all that stands in an article. Pages can be copies of
+each other, with another advertisement perhaps. So those with the same article, or
+without one the same longest text, count as one page.
 
 Articles order their elements in endless ways, so a wrapper that gets long is
 folded into a repeated group of optional elements, as in ``article(h1+? p+? ul+?)``.
@@ -62,6 +64,8 @@ DEPTH = 40
 GROUPS = 64
 #: Different pages that must share a text before it can belong to the template.
 SHARED = 3
+#: Elements that hold one piece of a running text. Whether they are template depends on what stands around them.
+PIECES = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th tr pre blockquote figcaption caption summary".split())
 #: Elements under one parent beyond which those of the same label become one.
 WIDE = 32
 
@@ -183,6 +187,8 @@ def wrapper_of(streams: Iterable[str]) -> str:
 
 def has_aside_word(name: str) -> bool:
     tag, *said = name.split(".")
+    if re.fullmatch("h[1-6]", tag):  # a heading may be called a header
+        said = [word for word in said if word != "header"]
     return tag not in WHOLE and not ASIDE_WORDS.isdisjoint(said)
 
 
@@ -225,8 +231,8 @@ def digest(*parts: str) -> int:
 def placed_texts(page: Iterable[tuple[tuple[str, ...], str | None]]) -> tuple[int, set[tuple[int, int]]]:
     """What tells a page from others, and (slot, text in it) for each of its texts, all as digests."""
     found = [("/".join(path), text) for path, text in page if text]
-    article = [t for p, t in found if in_main(p)] or [t for _, t in found]
-    return digest(max(article, key=lambda t: (len(t), t), default="")), {(digest(p), digest(p, t)) for p, t in found}
+    article = [t for p, t in found if in_main(p)]
+    return digest(*article or [max((t for _, t in found), key=lambda t: (len(t), t), default="")]), {(digest(p), digest(p, t)) for p, t in found}
 
 
 @lru_cache(maxsize=4096)
@@ -234,16 +240,32 @@ def in_main(path: str) -> bool:
     return any(x.partition(".")[0] in MAIN for x in path.split("/"))
 
 
+def own_texts(page: Iterable[tuple[tuple[str, ...], str | None]], shared: frozenset[int]) -> Iterator[tuple[str, str]]:
+    """(slot, text) without the texts of elements outside articles that hold shared texts alone."""
+    found, own, inside = [], set(), [0]
+    for number, (path, text) in enumerate(page, 1):
+        if text is None:
+            del inside[len(path):]
+            inside.append(number)
+        elif text:
+            depth = len(path)
+            while depth and path[depth - 1].partition(".")[0] in PIECES:
+                depth -= 1
+            slot = "/".join(path)
+            found.append((slot, text, inside[depth]))
+            if digest(slot, text) not in shared or any(x.partition(".")[0] == "article" for x in path):
+                own.add(inside[depth])
+    return ((slot, text) for slot, text, element in found if element in own)
+
+
 def main_text(html: str, inner: frozenset[str], outer: frozenset[str], template: frozenset[int] = frozenset()) -> str:
     """The texts in article slots, one line each; those of other slots for a page that has no article text.
 
     Comments and teasers can be articles too. So where some articles of a page are
     in more elements with an aside's class than others, only the others count.
-    ``template`` has the digests of texts, with their slots, that aren't the page's own.
+    ``template`` has the digests of texts, with their slots, that the host's pages share.
     """
-    found = [("/".join(path), text) for path, text in blocks(html) if text]
-    if template:
-        found = [(p, t) for p, t in found if digest(p, t) not in template]
+    found = list(own_texts(blocks(html), template))
     if article := [(*marked_above(p), t) for p, t in found if p in inner]:
         most = min((n for of_article, n, _ in article if of_article), default=DEPTH)
         return "\n".join(t for _, n, t in article if n <= most)

@@ -26,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starforge.llm.common import text_or_empty
 
@@ -43,6 +44,19 @@ def encoding(ranks: str, added: tuple[tuple[str, int], ...]) -> tiktoken.Encodin
                              mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
 
+@lru_cache(maxsize=1)
+def patient(config: str) -> Tokenizer:
+    """The same tokenizer in a slower form, for texts that the fast one gives up on."""
+    return Tokenizer.from_str(config)
+
+
+def token_ids(text: str, ranks: str, config: str, added: tuple[tuple[str, int], ...]) -> list[int]:
+    try:
+        return encoding(ranks, added).encode(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row are too many for it
+        return patient(config).encode(text, add_special_tokens=False).ids
+
+
 def closest_fill(counts: np.ndarray, room: int) -> dict[int, int]:
     """How many pieces of each length come closest to ``room`` without passing it; ``counts`` is by length."""
     sums, steps, mask = 1, [], (1 << room + 1) - 1
@@ -141,11 +155,13 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # under 1 MB, whatever the corpus
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+        config = file.read()
+    added = tuple((token["content"], token["id"]) for token in json.loads(config)["added_tokens"])
+    config = docs.sparkSession.sparkContext.broadcast(config)  # a few MB, whatever the corpus
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = encoding(ranks.value, added), Packer(capacity, pool_pieces)
+        packer = Packer(capacity, pool_pieces)
         first = TaskContext.get().partitionId() << 33
         kind = None
 
@@ -160,7 +176,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
         for batch in batches:
             kind = batch.schema.field("id").type
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = np.array([*tokenizer.encode(text.as_py(), allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*token_ids(text.as_py(), ranks.value, config.value, added), END_OF_DOCUMENT], "<u4")
                 done += packer.add(doc, ids)
                 if len(done) >= 2000:
                     yield table(done)

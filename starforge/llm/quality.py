@@ -55,7 +55,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Unit word vectors from all of ``docs``. Partitions' sums are whole numbers, so their order doesn't matter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WIDTH << ROW_BITS)
-        for batch in batches:
+        for batch in words.slices(batches, "text"):
             total += context_sums(batch["text"])
         yield pa.record_batch({"sums": pa.array([total.tobytes()], pa.binary())})
 
@@ -156,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: st
     known = docs.sparkSession.sparkContext.broadcast(table)  # 2 MB for any corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches, "text"):
             yield pa.record_batch([pa.array([r.tobytes() for r in pooled(batch["text"], known.value)], pa.binary()), batch["label"]], ["x", "y"])
 
     rows = labelled_sample(docs, labels, label, sample_rows, id_col, text_col).mapInArrow(run, "x binary, y int").collect()
@@ -172,7 +172,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches, "text"):
             yield pa.record_batch([batch["id"], pa.array(model.value.scores(batch["text"]), pa.float64())], [id_col, "score"])
 
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, score double")
@@ -183,7 +183,7 @@ def at_least(docs: DataFrame, model: Model, least: float, text_col: str = "text"
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches, text_col):
             yield batch.filter(pa.array(model.value.scores(batch[text_col].fill_null("")) >= least))
 
     return docs.mapInArrow(run, docs.schema)

@@ -1,8 +1,9 @@
 """Shards that all hold the same mixture of sources.
 
 Rows are shuffled by a seeded hash and ranked within their source. A row's
-fractional rank, (rank - 1/2) / (rows of the source), spreads every source
-evenly over the range from 0 to 1. Sorting all rows by it therefore interleaves
+fractional rank, (rank - offset) / (rows of the source), spreads every source
+evenly over the range from 0 to 1. The offset is a random number between 0 and 1 for
+each source, so that sources of a single row spread as well. Sorting all rows by it therefore interleaves
 the sources in proportion, and any run of neighbours has the mixture of the
 whole. The sorted rows are cut into runs whose lengths differ by one at most.
 
@@ -26,9 +27,9 @@ def interleave(rows: DataFrame, shards: int, key: str = "doc_id", source: str =
     Give it narrow rows: keys and what the shard writer needs, not texts. Rows
     without a source form a source of their own. Rows that repeat a key are
     rows like any other; ties are settled by their remaining columns, which
-    must be of types that can be ordered. ``rows`` must not have a column named
-    shard or slot. With fewer rows than shards some shards stay empty.
+    must be of types that can be ordered. Columns named shard or slot are replaced. With fewer rows than shards some shards stay empty.
     """
+    rows = rows.drop("shard", "slot")
     tagged = cut(rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("row"), F.col(source).alias("source"),
                              F.xxhash64(F.lit(seed), F.col(key)).alias("mix")))
     total = tagged.count()
@@ -43,7 +44,8 @@ def interleave(rows: DataFrame, shards: int, key: str = "doc_id", source: str =
     in_bucket = Window.partitionBy("source", "bucket").orderBy("mix", "row")
     ranked = tagged.withColumn("rank", F.row_number().over(in_bucket)).join(
         counts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-    fraction = (F.col("ahead") + F.col("rank") - 0.5) / F.col("of_source")
+    offset = (F.pmod(F.xxhash64(F.lit(seed + 1), "source"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+    fraction = (F.col("ahead") + F.col("rank") - offset) / F.col("of_source")
     placed = cut(ranked.select("row", "source", "mix", fraction.alias("fraction"),
                                F.floor(fraction * buckets).alias("stretch")))
 

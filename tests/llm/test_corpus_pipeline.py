@@ -19,7 +19,8 @@ def folder(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(ODD + UNNAMED, "doc_id long, text string, lang string, source string").selectExpr("*", "length(text) AS n_chars").repartition(3)
+    return spark.createDataFrame(ODD + UNNAMED, "doc_id long, text string, lang string, source string").selectExpr(
+        "*", "length(text) AS n_chars", "doc_id AS digest", "doc_id AS lines_removed", "1 AS removed").repartition(3)
 
 
 def texts(frame):
@@ -30,6 +31,12 @@ def test_quality_keeps_all_without_labels(spark, docs, folder):
     assert texts(pipeline.drop_low_quality(spark, docs, folder)) == texts(docs)
 
 
+def test_stages_leave_other_columns_alone(spark, docs, folder):
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.filter("NOT (digest <=> doc_id AND lines_removed <=> doc_id AND removed = 1)").count() == 0
+
+
 def test_line_dedup_keeps_unrepeated_texts(spark, docs, folder):
     kept = texts(pipeline.drop_repeated_lines(spark, docs, folder))
     assert kept[None, "only here, with no id at all"] == 1 and {i for i, _ in kept} == {r[0] for r in ODD} | {None}

@@ -43,3 +43,11 @@ def test_shards_of_odd_tables(spark, tmp_path):
     write_shards(docs, placed, str(tmp_path / "shards"), rows_per_file=5)
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert {(r.doc_id, r.shard, r.slot) for r in back.collect()} == {(r.doc_id, r.shard, r.slot) for r in placed.collect()}
+
+
+def test_sources_of_one_row_reach_every_shard(spark):
+    rows = [(i, "", "en", f"s{i}" if i < 1200 else "large") for i in range(6000)]
+    placed = interleave(documents(spark, rows).selectExpr("doc_id", "source", "'x' AS shard", "0 AS slot"), 24)
+    assert placed.columns == ["doc_id", "source", "shard", "slot"]
+    small = Counter(r.shard for r in placed.filter("source != 'large'").collect())
+    assert len(small) == 24 and min(small.values()) > 20

@@ -94,3 +94,15 @@ def test_texts_that_a_hosts_pages_share_are_no_main_text(spark):
 
 def test_blocks_keep_paths():
     assert [(p, t) for p, t in blocks("<div id=a1>x<p>y</div>z") if t] == [(("div.a",), "x"), (("div.a", "p"), "y"), ((), "z")]
+
+
+def test_headings_that_a_hosts_pages_share_stay_with_its_articles(spark):
+    body = "<h2 class='header'>Ingredients</h2><p>flour {0}</p><h2>Method</h2><p>step {0} takes longer than any other</p><p>Stir well.</p>"
+    notice = "<div class='q7'>We bake cakes for you</div><div class='q8'><p>Call us</p></div>"
+    rows = [(i, "https://cakes.example/a", f"<body>{notice}<article><h1>Recipe {i}</h1>{body.format(i)}</article></body>") for i in range(8)]
+    rows += [(20 + i, "https://plain.example/a", f"<body>{notice}<div class='q9'><h1>Recipe {i}</h1>{body.format(i)}</div></body>") for i in range(8)]
+    alone = [(40, "https://alone.example/a", rows[8][2])]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows + alone, "page_id long, url string, html string").repartition(3)).collect()}
+    want = lambda i: f"Recipe {i}\nIngredients\nflour {i}\nMethod\nstep {i} takes longer than any other\nStir well."
+    assert all(got[i] == got[20 + i] == want(i) for i in range(8))
+    assert got[40] == f"We bake cakes for you\nCall us\n{want(0)}"  # no other page tells that the notices are shared

@@ -50,3 +50,12 @@ def test_packing_keeps_every_token_once_with_no_padding(spark):
             ends += length
         assert ends <= 256 and ends & ends - 1 == 0
     assert pack(documents(spark, [])).count() == 0
+
+
+def test_endless_white_space_gets_the_same_ids(spark):
+    texts = ["a" + " " * 2_000_000, "\n" * 2_000_000 + "b"]
+    want = dict(enumerate(reference_ids(texts)))
+    got = defaultdict(list)
+    for p in sorted(pack(documents(spark, [(i, t, "", "") for i, t in enumerate(texts)])).collect(), key=lambda p: p.start):
+        got[p.doc_id] += np.frombuffer(p.tokens, "<u4").tolist()
+    assert got == want
