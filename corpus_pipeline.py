@@ -17,6 +17,13 @@ from starforge.session import new_run_dir
 from starforge.sources.tables import write_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` doesn't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on this corpus, scores 0.3 or more."""
     return quality.at_least(docs, quality.train(docs, table(spark, folder, "labels")), GOOD)
@@ -24,8 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that an earlier one has. Those left without any line go."""
-    edited = line_dedup.without_repeated_lines(docs).filter(
-        (F.col("lines_removed") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
+    edited = line_dedup.without_repeated_lines(docs, removed_col=unused(docs, "removed")).filter(
+        (F.col(unused(docs, "removed")) == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
     return edited.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -40,8 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), "key")
     stay = cut(groups.filter("key = component_id").select("key.*").distinct())
     named = docs.join(stay.filter("not unnamed").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-    unnamed = docs.filter("doc_id is null").withColumn("digest", digest).join(stay.filter("unnamed").select("digest"), "digest", "left_semi")
-    return named.unionByName(unnamed.dropDuplicates(["digest"]).select(docs.columns))
+    mark = unused(docs, "digest")
+    unnamed = docs.filter("doc_id is null").withColumn(mark, digest).join(stay.filter("unnamed").select(F.col("digest").alias(mark)), mark, "left_semi")
+    return named.unionByName(unnamed.dropDuplicates([mark]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
