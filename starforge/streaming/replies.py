@@ -5,8 +5,9 @@ counts. The stream keeps, per file, the greatest (received_at, response_id)
 reply in a streaming aggregation whose state is one row per file. A repeated
 delivery is an identical row, so it cannot change that maximum: repeats are
 absorbed without keeping every response id in state. Each micro-batch
-publishes the full latest-reply table; the final table is then interpreted
-exactly as the batch jobs interpret stored replies.
+publishes which reply is the latest of each file. State and snapshots hold ids
+and times only; bodies are fetched at the end, for the replies that count, and
+interpreted exactly as the batch jobs interpret stored replies.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ RESPONSES_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "body", "type": "string", "nullable": True, "metadata": {}},
 ]})
 
-LATEST_SCHEMA = "file_id bigint, received_at timestamp, response_id bigint, error string, body string"
+LATEST_SCHEMA = "file_id bigint, received_at timestamp, response_id bigint"
 
 
 def latest_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     rows = read_table_stream(spark, root, "model_responses", RESPONSES_SCHEMA, max_files_per_trigger)
-    return replies.latest_replies(rows)
+    return replies.latest_keys(rows)
 
 
 def stream_response_ingest(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def stream_response_ingest(spark: SparkSession, root: str, run_dir: str | None =
     query.awaitTermination()
     latest = read_snapshot(spark, f"{run}/latest", LATEST_SCHEMA)
     selected = corpus.select_files(read_table(spark, root, "source_files").select("file_id", "path", "name"))
-    interpreted = replies.interpret(replies.attach_latest(selected, latest))
+    interpreted = replies.interpret(replies.attach(selected, read_table(spark, root, "model_responses"), latest))
     resolved = replies.resolve(interpreted)
     return resolved.join(interpreted.select("file_id", "response_id", "received_at"), "file_id").select(
         "file_id", "response_id", "received_at", "tier")
