@@ -6,9 +6,12 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans import analysis, star_schema
+from starforge.operators.dimensions import NATURAL_KEYS
+from starforge.operators.mart import DIMENSION_KEYS, Mart
+from starforge.plans import analysis, assignments, reports, star_schema
 from starforge.streaming import facts, landing, replies
 
 
@@ -106,24 +109,42 @@ def test_fact_append_over_two_batches(spark, sf001):
     # A key never names two different members.
     assert got.filter("unit_key > 0").groupBy("unit_key").agg(F.count_distinct("unit").alias("u")).filter(
         "u > 1").count() == 0
-    _star_joins(spark, run, got)
 
 
-def _star_joins(spark, run, fact):
-    """Every fact key has a member, so joining the dimensions loses no row."""
-    joined = fact
-    for dimension, (key, natural, _, attributes) in facts.MEMBERS.items():
-        members = facts.read_dimension(spark, run, dimension)
-        assert members.columns == [key, natural, *attributes] and members.count() == members.select(key).distinct().count()
-        joined = joined.join(members.select(key), key)
-    assert joined.count() == fact.count()
+def _tagged(spark, root):
+    a = spark.read.parquet(os.path.join(root, "collab_assignments.parquet")).withColumn("_feed", F.lit("a"))
+    b = spark.read.parquet(os.path.join(root, "conferred_assignments.parquet")).withColumn("_feed", F.lit("b"))
+    return a.unionByName(b, allowMissingColumns=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_parts_give_the_batch_warehouse(spark, folder):
+    root, run = os.path.join(os.environ["TEST_DATA_DIR"], folder), tempfile.mkdtemp(prefix="parts-")
+    rows = _tagged(spark, root)
+    appender = facts.FactAppender(run, spark.read.parquet(os.path.join(root, "manager_aliases.parquet")), fan_in=2)
+    # Feed B comes first, so its class codes have no members yet.
+    batches = [rows.filter("_feed = 'b'"), *[rows.filter(f"_feed = 'a' AND pmod(hash(id), 4) = {i}") for i in range(4)]]
+    for batch_id, part in enumerate(batches):
+        appender(part, batch_id)
+        if batch_id == 0:
+            assert facts.read_facts(spark, run).filter("class_key != -1").count() == 0
+    assert len(facts.published_parts(spark, run)) == 2
+    folders = [name for name in os.listdir(run) if name[0].isdigit()]
+    assert len(folders) < 5 + 3  # five batches and three merges, less what merges have replaced
+
+    wh, mart = assignments.warehouse(spark, root), facts.read_mart(spark, run)
+    for name, dim in mart.dims.items():
+        key = DIMENSION_KEYS[name][1]
+        assert dim.columns == wh.dims[name].columns and dim.count() == dim.select(key).distinct().count()
+        unnumbered = [c for c in dim.columns if c != key or name not in NATURAL_KEYS]
+        _same(dim.select(unnumbered), wh.dims[name].select(unnumbered))
+    batch = Mart(wh.mart_fact, wh.dims)
+    _same(reports.star_view(mart).drop("row_id"), reports.star_view(batch).drop("row_id"))
 
 
 def test_replayed_batch_changes_nothing(spark, sf0001):
     aliases = spark.read.parquet(os.path.join(sf0001, "manager_aliases.parquet"))
-    a = spark.read.parquet(os.path.join(sf0001, "collab_assignments.parquet")).withColumn("_feed", F.lit("a"))
-    b = spark.read.parquet(os.path.join(sf0001, "conferred_assignments.parquet")).withColumn("_feed", F.lit("b"))
-    rows = a.unionByName(b, allowMissingColumns=True)
+    rows = _tagged(spark, sf0001)
     once, twice = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="twice-")
     for run, repeats in ((once, 1), (twice, 2)):
         appender = facts.FactAppender(run, aliases)
@@ -131,5 +152,5 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
             for _ in range(repeats):
                 appender(part, batch_id)
     _same(facts.read_facts(spark, once).drop("load_timestamp"), facts.read_facts(spark, twice).drop("load_timestamp"))
-    for dimension in facts.MEMBERS:
+    for dimension in DIMENSION_KEYS:
         _same(facts.read_dimension(spark, once, dimension), facts.read_dimension(spark, twice, dimension))
