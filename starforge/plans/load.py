@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from starforge.operators import audit
 from starforge.operators.dimensions import NATURAL_KEYS, member_changes, ordered
 from starforge.operators.mart import DIMENSION_KEYS, Mart, prune, publish_fact, used_keys
+from starforge.operators.repair import repair_from_description, repair_from_length
 from starforge.plans.assignments import DWH, INTEGRATION, LANDING, AssignmentsWarehouse, landing_amounts, read_delivery
-from starforge.session import new_run_dir, work_dir
-from starforge.sources.landing import FEED_A, FEED_B, SOURCE_A, SOURCE_B, table_path
-from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run, write_text_file
+from starforge.session import apply_job_conf, new_run_dir, work_dir
+from starforge.sources.landing import FEED_A, FEED_B, SOURCE_A, SOURCE_B, read_landing, table_path
+from starforge.sources.tables import POINTER, delete_folder, folder_exists, publish_pointer, published_run, write_table, write_text_file
 
 # Integration-layer table names of the load steps.
 FACT = "fact_assignments"
@@ -271,3 +272,18 @@ def warehouse_run_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["POINTER", "run_load", "load_delivery", "refresh", "warehouse_run_expiry", "read_layer_table", "published_mart", "loaded", "load_history", "assignments_warehouse_load", "warehouse_restart"]
+
+
+def landing_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write both feeds with missing class codes and dates filled from their other columns; return each repair.
+
+    The written folder has the layout of a landing folder.
+    """
+    apply_job_conf(spark)
+    a, b = read_landing(spark, root, FEED_A), read_landing(spark, root, FEED_B)
+    repaired = [(FEED_A, repair_from_description(a, FEED_A.columns["class_code"], FEED_A.columns["class_description"])),
+                (FEED_B, repair_from_length(b, FEED_B.start_date, FEED_B.end_date, "durata_incarico"))]
+    run = new_run_dir(spark, "landing_repair")
+    for feed, rows in repaired:
+        write_table(rows.drop("repairs"), table_path(run, feed.table))
+    return audit.union_all([rows.select(F.lit(feed.source_system).alias("source_system"), "id", F.inline("repairs")) for feed, rows in repaired])

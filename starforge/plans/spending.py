@@ -1,13 +1,16 @@
-"""Amounts by year of competence, and amounts that are far out of line."""
+"""Amounts by year of competence, with subtotals, within a year, and far out of line."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.dimensions import UNKNOWN_UNIT
+from starforge.operators.audit import TOTAL_TYPE
+from starforge.operators.dimensions import UNKNOWN_KEY, UNKNOWN_UNIT
 from starforge.operators.facts import CLASS_RECODES
+from starforge.operators.mart import Mart
 from starforge.plans.assignments import warehouse
+from starforge.sources.landing import SOURCE_A
 
 #: Steps of the logarithm in which distinct amounts are numbered; one step holds amounts within 0.1 %.
 STEPS = 1000
@@ -74,3 +77,44 @@ def amount_outliers(spark: SparkSession, root: str, spread: float = 3.0) -> Data
         F.col("class_code").alias("c"), F.exp(F.col("q1") - spread * range_).alias("lower"), F.exp(F.col("q3") + spread * range_).alias("upper"))
     outside = (F.col("amount") < F.col("lower") * (1 - TOLERANCE)) | (F.col("amount") > F.col("upper") * (1 + TOLERANCE))
     return rows.join(limits, F.col("class_code").eqNullSafe(F.col("c"))).filter(outside).select(*rows.columns, "lower", "upper")
+
+
+def management_cube(spark: SparkSession, root: str, mart: Mart | None = None) -> DataFrame:
+    """Assignments, amount and contractors by start year, unit and class, with every subtotal.
+
+    ``level`` names the columns that a row is grouped by; the others are null. The
+    fact is first added up per member and contractor, so only those sums are
+    multiplied for the eight levels.
+    """
+    wh = mart or warehouse(spark, root, lazy=True)
+    sums = [F.sum("assignments").alias("assignments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount")]
+    per_key = wh.fact_with("unit_key", "class_key", "contractor_key").withColumn("assignments", F.lit(1)).groupBy(
+        "date_key", "unit_key", "class_key", "contractor_key").agg(*sums)
+    members = per_key.join(wh.dims["dim_start_date"].select("date_key", "year"), "date_key").join(
+        wh.dims["dim_unit"].select("unit_key", "unit"), "unit_key").join(
+        wh.dims["dim_classification"].select("class_key", "class_code"), "class_key")
+    grouped = ["year", "unit", "class_code"]
+    named = F.when(F.col("contractor_key") != UNKNOWN_KEY, F.col("contractor_key"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in grouped])
+    return members.cube(*grouped).agg(level.alias("level"), *sums, F.count_distinct(named).alias("contractors")).select(
+        "level", *grouped, "assignments", "amount", "contractors")
+
+
+def contractor_peak_year(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """The ``days`` in a row in which each contractor was awarded most by one unit; the earliest of equal periods.
+
+    An award that was delivered repeatedly counts once. Awards are added up per
+    day before periods are compared, so a group holds one row a day at most.
+    """
+    staged = warehouse(spark, root, lazy=True).staged_values.filter(
+        (F.col("source_system") == SOURCE_A) & F.col("contractor").isNotNull() & F.col("start_date").isNotNull())
+    texts = {c: F.sha2(F.col(c).cast("binary"), 256) for c in ("act_subject", "legal_basis", "class_description")}
+    awards = staged.withColumns(texts).distinct().withColumn("unit", F.coalesce("unit", F.lit(UNKNOWN_UNIT)))
+    daily = awards.groupBy("contractor", "unit", F.unix_date("start_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("awards"), F.sum("amount").alias("amount"), F.max("amount").alias("largest_amount"))
+    period = Window.partitionBy("contractor", "unit").orderBy("day").rangeBetween(0, days - 1)
+    periods = daily.select("contractor", "unit", F.struct(
+        F.sum("amount").over(period).cast(TOTAL_TYPE).alias("amount"), (-F.col("day")).alias("before"),
+        F.sum("awards").over(period).alias("awards"), F.max("largest_amount").over(period).alias("largest_amount")).alias("period"))
+    return periods.groupBy("contractor", "unit").agg(F.max("period").alias("peak")).select(
+        "contractor", "unit", F.date_from_unix_date(-F.col("peak.before")).alias("period_start"), "peak.awards", "peak.amount", "peak.largest_amount")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.tax_codes import ODD_PLACES, has_valid_check
 from starforge.operators.mart import Mart
+from starforge.operators.repair import repair_from_length
 from starforge.plans import analysis, contractors, load, reports, reviews_sql, spending
 from starforge.plans.duckdb_sql import A, STAGED
+from tests import brute
 from tests.compare import duckdb_rows
 
 
@@ -26,7 +29,7 @@ def _sorted(rows):
 
 @pytest.mark.parametrize("name", sorted(reviews_sql.BY_JOB))
 def test_review_matches_its_sql(spark, folder, name):
-    df = getattr(spending, name, None) or getattr(contractors, name)
+    df = next(getattr(m, name) for m in (spending, contractors, load) if hasattr(m, name))
     df = df(spark, folder)
     cols, expected = duckdb_rows(folder, reviews_sql.BY_JOB[name])
     got = _sorted(tuple(r) for r in df.collect())
@@ -126,3 +129,33 @@ def test_study_guide_counts_files(spark, folder):
     expected = {key: (len(found), min(p for _, p in found)) for key, found in files.items()}
     got = analysis.course_study_guide(spark, folder).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_repair_keeps_rows_and_present_values(spark):
+    """Invented rows: lengths that lead out of the calendar, dates that don't exist, and months without a last day."""
+    day = dt.date
+    rows = [(1, day(2020, 1, 31), None, " 1 MESI "), (2, None, day(2020, 3, 31), "1 mesi"), (3, None, None, "DAL 01/02/2020 al 29/02/2020"),
+            (4, None, None, "dal 01/02/2021 al 30/02/2021"), (5, day(2020, 1, 1), None, "99999999999999999999 giorni"), (6, None, None, "3 mesi"),
+            (7, day(2020, 1, 1), day(2019, 1, 1), "dal 01/02/2020 al 01/03/2020"), (8, day(2020, 1, 1), None, "5 giorni\n"), (9, None, day(1, 1, 5), "5 giorni"),
+            (10, day(2020, 1, 1), None, None), (10, day(2020, 1, 1), None, "2 giorni")]
+    feed = spark.createDataFrame(rows, "id long, s date, e date, length string")
+    got = sorted(((r.id, r.s, r.e, len(r.repairs)) for r in repair_from_length(feed, "s", "e", "length").collect()), key=str)
+    assert got == sorted([
+        (1, day(2020, 1, 31), day(2020, 2, 29), 1), (2, day(2020, 2, 29), day(2020, 3, 31), 1), (3, day(2020, 2, 1), day(2020, 2, 29), 2), (4, None, None, 0),
+        (5, day(2020, 1, 1), None, 0), (6, None, None, 0), (7, *rows[6][1:3], 0), (8, day(2020, 1, 1), None, 0), (9, None, day(1, 1, 5), 0),
+        (10, day(2020, 1, 1), None, 0), (10, day(2020, 1, 1), day(2020, 1, 3), 1)], key=str)
+
+
+def test_refresh_requests_only_missing_and_outdated_analyses(spark, folder):
+    usable = {}
+    for r in brute.table(folder, "model_responses"):
+        if brute.status_of(r)[0] == "ok":
+            usable[r["file_id"]] = max(usable.get(r["file_id"], (r["received_at"], -1)), (r["received_at"], r["response_id"]))
+    payloads = {r.file_id: r.payload for r in analysis.analysis_request_build(spark, folder).collect()}
+    expected = {}
+    for f in brute.selected_files(folder):
+        at, reply = usable.get(f["file_id"], (None, None))
+        status = "missing" if at is None else "outdated" if at.replace(tzinfo=None) < f["modified_at"].replace(tzinfo=None) else "current"
+        expected[f["file_id"]] = (f["path"], status, reply, None if status == "current" else payloads[f["file_id"]])
+    got = {r.file_id: tuple(r)[1:] for r in analysis.analysis_refresh(spark, folder).collect()}
+    assert got == expected and {"missing", "outdated", "current"} == {row[1] for row in got.values()}
