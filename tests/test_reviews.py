@@ -159,3 +159,13 @@ def test_refresh_requests_only_missing_and_outdated_analyses(spark, folder):
         expected[f["file_id"]] = (f["path"], status, reply, None if status == "current" else payloads[f["file_id"]])
     got = {r.file_id: tuple(r)[1:] for r in analysis.analysis_refresh(spark, folder).collect()}
     assert got == expected and {"missing", "outdated", "current"} == {row[1] for row in got.values()}
+
+
+def test_versions_begin_where_a_value_changes(spark):
+    """Invented contractors: a smaller value changes nothing, a first one does, and a delivery may bring nothing new."""
+    rows = [(1, "Ada", 0, None, None, 1), (2, "Ada", 3, "2", None, 2), (3, "Ada", 3, "1", None, 4), (4, "Ada", 5, "1", None, 8), (5, "Ada", 7, None, "x", 16),
+            (6, "ada", 5, "9", "y", 32)]
+    staged = spark.createDataFrame(rows, "id long, contractor string, batch int, vat_number string, tax_code string, amount int").withColumns(
+        {"amount": F.col("amount").cast("decimal(18,2)"), **{c: F.lit(None).cast("date") for c in ("start_date", "end_date")}})
+    got = {tuple(r) for r in contractors.version_history(staged, "batch").collect()}
+    assert got == {("Ada", 0, 3, None, None, 1, 1), ("Ada", 3, 7, "2", None, 3, 14), ("Ada", 7, None, "2", "x", 1, 16), ("ada", 5, None, "9", "y", 1, 32)}
