@@ -6,6 +6,10 @@ that adaptive execution measures the dimension at run time: a small one is
 broadcast, a large one (acts and contractors grow with the fact) is joined by
 shuffle, and skewed keys (a dominant contractor, or the NULL contractor of
 every feed B row) are split across tasks.
+
+Each join by shuffle moves whole rows. Where several dimensions are large, only
+row numbers and natural keys go to them, and whole rows move once, to meet the
+keys that were found.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_key, duration_days
-from starforge.operators.dimensions import UNKNOWN_KEY
+from starforge.operators.dimensions import UNKNOWN_KEY, from_a
 
 FACT_COLUMNS = [
     "row_id", "id", "unit_key", "class_key", "date_key", "date_key_end", "contractor_key", "manager_key",
@@ -66,6 +70,25 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str,
         "_lk_on", "_lk_key")
 
 
+def lookup_keys_by_row(fact: DataFrame, lookups: dict[str, tuple[DataFrame, str, str]], default: int = UNKNOWN_KEY) -> DataFrame:
+    """:func:`lookup_key` for several large dimensions, with one shuffle of whole rows.
+
+    ``lookups`` maps each key to (dimension, natural key of the fact, natural key
+    of the dimension). Rows are told apart by ``row_id`` within their feed, so
+    both must be stored: a recomputed row could get another number.
+    """
+    number = F.when(from_a(), F.col("row_id")).otherwise(-F.col("row_id"))
+    out = fact.withColumn("_lk_row", number)
+    for key, (dim, on, dim_on) in lookups.items():
+        right = dim.filter(F.col(dim_on).isNotNull() & (F.col(key) != default)).select(
+            F.col(dim_on).alias("_lk_on"), F.col(key).alias("_lk_key"))
+        found = fact.select(number.alias("_lk_found"), F.col(on).alias("_lk_probe")).join(
+            right, F.col("_lk_probe") == F.col("_lk_on")).select("_lk_found", "_lk_key")
+        out = out.join(found, F.col("_lk_row") == F.col("_lk_found"), "left").withColumn(
+            key, F.coalesce(F.col("_lk_key"), F.lit(default)).cast("long")).drop("_lk_found", "_lk_key")
+    return out.drop("_lk_row")
+
+
 def recode(col: str, mapping: dict) -> "F.Column":
     expr = None
     for old, new in mapping.items():
@@ -91,18 +114,33 @@ LOOKUPS = {
 
 
 def integration_fact(staged: DataFrame, dims: dict, mapping: Callable[[], DataFrame], recodes: dict = CLASS_RECODES,
-                     lookups: Sequence[str] = tuple(LOOKUPS)) -> DataFrame:
-    """One row per staged row with its date keys and the keys named in ``lookups``, by default all."""
+                     lookups: Sequence[str] = tuple(LOOKUPS), large: Sequence[str] | None = None) -> DataFrame:
+    """One row per staged row with its date keys and the keys named in ``lookups``, by default all.
+
+    ``large`` names those whose dimensions are too large to send to every task, if
+    that is known. It may only be given with stored row ids.
+    """
     f = staged.select(
         "row_id", "id", "amount", "act_number", "act_year",
         F.col("class_code").alias("class_code_original"),
         recode("class_code", recodes).alias("class_code"),
         "unit", "start_date", "end_date", "manager", "contractor", "source_system", "load_timestamp",
     )
+
+    def dimension(key: str) -> DataFrame:
+        name = LOOKUPS[key][0]
+        if key != "manager_key":
+            return dims[name]
+        keys = manager_keys(mapping(), dims[name])
+        return keys if large is None or key in large else F.broadcast(keys)  # the size of a join can't be foreseen
+
+    by_row = [key for key in lookups if key in large] if large and len(large) > 1 else []
+    if by_row:
+        f = lookup_keys_by_row(f, {key: (dimension(key), *LOOKUPS[key][1:]) for key in by_row})
     for key in lookups:
-        name, natural, dim_natural = LOOKUPS[key]
-        dim = manager_keys(mapping(), dims[name]) if key == "manager_key" else dims[name]
-        f = lookup_key(f, dim, natural, dim_natural, key, spread="id")
+        if key not in by_row:
+            _, natural, dim_natural = LOOKUPS[key]
+            f = lookup_key(f, dimension(key), natural, dim_natural, key, spread="id")
     f = f.withColumns({
         "date_key": date_key("start_date", UNKNOWN_KEY),
         "date_key_end": date_key("end_date", UNKNOWN_KEY),

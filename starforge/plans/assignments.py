@@ -25,6 +25,9 @@ LANDING = "openbo_landing"
 INTEGRATION = "openbo_integration"
 DWH = "openbo_dwh"
 
+#: Members from which a dimension is looked up by shuffle: keys and names of that many take more than 10 MB.
+LARGE_DIMENSION = 500_000
+
 class _LazyTables(dict):
     """Tables built on first access by name, then kept."""
 
@@ -155,7 +158,14 @@ class AssignmentsWarehouse:
     # fact and mart ---------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return self.keep("fact", facts.integration_fact(self.staged, self.dims, lambda: self.manager_mapping))
+        return self.keep("fact", facts.integration_fact(self.staged, self.dims, lambda: self.manager_mapping, large=self.large_lookups()))
+
+    def large_lookups(self) -> list[str] | None:
+        """Keys whose dimensions are too large to send to every task; None unless all are stored, so that counting costs nothing."""
+        if not {"staged", *(name for name, *_ in facts.LOOKUPS.values())} <= set(self.stored_steps) or not (self.writer or self.store):
+            return None
+        return [key for key, (name, *_) in facts.LOOKUPS.items()
+                if (self.manager_mapping if key == "manager_key" else self.dims[name]).count() > LARGE_DIMENSION]
 
     def fact_with(self, *keys: str) -> DataFrame:
         """The fact without row ids and with these dimension keys only; nothing else is looked up or stored."""

@@ -207,11 +207,11 @@ def test_key_sets_equal_sets_of_keys(spark):
 def test_checks_read_what_is_published_until_the_landing_files_change(spark, sf0001, tmp_path):
     root = str(tmp_path)
     for name in ("collab_assignments", "conferred_assignments", "manager_aliases"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), root)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), f"{root}/{name}.parquet")
     first = load.loaded(spark, root)
     run = published_run(spark, first)
     assert load.loaded(spark, root) == first and published_run(spark, first) == run
-    shutil.copy(os.path.join(sf0001, "../sf0.01/conferred_assignments.parquet"), root)
+    shutil.copyfile(os.path.join(sf0001, "../sf0.01/conferred_assignments.parquet"), f"{root}/conferred_assignments.parquet")
     assert load.loaded(spark, root) != first
 
 
@@ -252,6 +252,32 @@ def test_single_partition_windows_only_see_counts(spark, sf001):
                                                  "_groupingexpression" in below), below
 
 
+def _shuffles_with(df, column: str) -> int:
+    """How many shuffles of the planned query move this column."""
+    details = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return sum(") Exchange" in step.splitlines()[0] and f" {column}#" in step.replace("[", " ") for step in details.split("\n\n") if step.strip())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_dimensions_are_looked_up_with_one_shuffle_of_whole_rows(spark, tmp_path, monkeypatch, no_broadcasts):
+    # Invented rows: repeated ids, missing natural keys, and row numbers that both feeds use.
+    rows = [collab(1), collab(1, contractor="due", act=None), collab(2, contractor=None, manager="dott. lia modello", unit=None), collab(3, cls="z1", manager=None)]
+    wh = build(spark, rows, [conferred(1), conferred(9, act=100, manager="prova eva"), conferred(10, act=None, unit="altro")])
+    steps = ("staged", "manager_mapping", *DIMENSION_KEYS)
+    stored = lambda name: AssignmentsWarehouse(spark, wh.feed_a, wh.feed_b, wh.aliases, wh.load_ts, store=str(tmp_path / name), stored_steps=steps)
+    small = stored("small").fact
+    monkeypatch.setattr("starforge.plans.assignments.LARGE_DIMENSION", 0)
+    large = stored("large").fact
+    assert sorted(map(str, large.drop("row_id").collect())) == sorted(map(str, small.drop("row_id").collect())) and large.count() == 7
+    assert _shuffles_with(large, "amount") == 1
+
+
 def test_only_in_keeps_secondary_keys_the_primary_lacks(spark):
     from starforge.operators.dimensions import only_in
     primary = spark.createDataFrame([(1,), (2,), (None,)], "k long")
