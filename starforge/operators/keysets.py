@@ -40,6 +40,15 @@ def stored(words: DataFrame) -> DataFrame:
     return words.checkpoint()
 
 
+#: Words that every task may hold at once: the sets of 64 million dense keys, some 40 MB.
+SHARED_WORDS = 1 << 20
+
+
+def shared(words: DataFrame) -> DataFrame:
+    """Stored words, sent to every task unless they are too many, so that tables searched by them stay where they are."""
+    return F.broadcast(words) if words.count() <= SHARED_WORDS else words
+
+
 def in_set(df: DataFrame, key: str, words: DataFrame, set_name: str) -> DataFrame:
     """The rows of ``df`` whose key is in the set; columns unchanged."""
     held = words.filter(F.col("set_name") == set_name).select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))

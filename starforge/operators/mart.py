@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.keysets import in_set, key_words, stored
+from starforge.operators.keysets import in_set, key_words, shared, stored
 
 MART_FACT_COLUMNS = [
     "row_id", "id", "unit_key", "class_key", "date_key", "date_key_end", "contractor_key", "manager_key",
@@ -53,7 +53,7 @@ def prune(name: str, dim: DataFrame, used: DataFrame) -> DataFrame:
 
 
 def prune_all(dims: dict, fact: DataFrame) -> dict:
-    used = used_keys(fact)
+    used = shared(used_keys(fact))
     return {name: prune(name, dims[name], used) for name in DIMENSION_KEYS}
 
 

@@ -16,7 +16,7 @@ from starforge.operators.conform import stamp
 from starforge.plans import checks, load, star_schema
 from starforge.operators.keys import dense_ids, dense_row_ids
 from starforge.operators import audit, keysets
-from starforge.operators.mart import DIMENSION_KEYS, Mart
+from starforge.operators.mart import DIMENSION_KEYS, Mart, prune_all
 from starforge.operators.quality import CODE_DATE_ORDER, CODE_MISSING_AMOUNT, CODE_MISSING_MANAGER
 from starforge.plans.assignments import AssignmentsWarehouse
 from starforge.sources.landing import COLLAB_SCHEMA, CONFERRED_SCHEMA, SOURCE_A, SOURCE_B
@@ -278,6 +278,13 @@ def test_large_dimensions_are_looked_up_with_one_shuffle_of_whole_rows(spark, tm
     assert _shuffles_with(large, "amount") == 1
 
 
+def test_pruning_leaves_dimensions_where_they_are(spark, sf0001, no_broadcasts):
+    mart = load.published_mart(spark, load.loaded(spark, sf0001))
+    pruned = prune_all(mart.dims, mart.fact.filter("act_key % 2 = 0"))["dim_act"]
+    assert _shuffles_with(pruned, "act_subject") == 0
+    assert {r[0] for r in pruned.select("act_key").collect()} == {r[0] for r in mart.fact.filter("act_key % 2 = 0").select("act_key").distinct().collect()}
+
+
 def test_only_in_keeps_secondary_keys_the_primary_lacks(spark):
     from starforge.operators.dimensions import only_in
     primary = spark.createDataFrame([(1,), (2,), (None,)], "k long")
