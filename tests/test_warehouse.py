@@ -285,6 +285,11 @@ def test_pruning_leaves_dimensions_where_they_are(spark, sf0001, no_broadcasts):
     assert {r[0] for r in pruned.select("act_key").collect()} == {r[0] for r in mart.fact.filter("act_key % 2 = 0").select("act_key").distinct().collect()}
 
 
+def test_stored_tables_are_compressed_well(spark, sf0001):
+    mart = load.published_mart(spark, load.loaded(spark, sf0001))
+    assert all(name.endswith(".zstd.parquet") for name in mart.fact.inputFiles() + mart.dims["dim_act"].inputFiles())
+
+
 def test_only_in_keeps_secondary_keys_the_primary_lacks(spark):
     from starforge.operators.dimensions import only_in
     primary = spark.createDataFrame([(1,), (2,), (None,)], "k long")
