@@ -74,13 +74,14 @@ NATURAL_KEYS = {"dim_act": "act_number", "dim_classification": "class_code", "di
 
 def keep_keys(dim: DataFrame, earlier: DataFrame, natural: str, key: str) -> DataFrame:
     """``dim`` with the keys that its members have in ``earlier``; new members are numbered after the greatest of those."""
-    known = earlier.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("_natural"), F.col(key).alias("_key"))
+    # Keys are settled on narrow rows, so that the attributes are built and moved once.
+    members = dim.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("_natural"), F.col(key).alias("_number"))
+    known = earlier.filter(F.col(key) != UNKNOWN_KEY).select(F.col(natural).alias("_known"), F.col(key).alias("_key"))
     last = known.agg(F.max("_key")).first()[0] or 0
-    matched = dim.join(known, F.col(natural).eqNullSafe(F.col("_natural")) & (F.col(key) != UNKNOWN_KEY), "left")
-    new = dense_ids(matched.filter(F.col("_key").isNull() & (F.col(key) != UNKNOWN_KEY)).drop(key), [natural], key)
-    old = matched.filter(F.col("_key").isNotNull() | (F.col(key) == UNKNOWN_KEY))
-    return old.withColumn(key, F.coalesce("_key", key)).select(dim.columns).unionByName(
-        new.withColumn(key, F.col(key) + last).select(dim.columns))
+    matched = members.join(known, F.col("_natural").eqNullSafe(F.col("_known")), "left")
+    new = dense_ids(matched.filter("_key IS NULL").select("_natural", "_number"), ["_natural"], "_key")
+    keys = matched.filter("_key IS NOT NULL").select("_number", "_key").unionByName(new.select("_number", (F.col("_key") + last).alias("_key")))
+    return dim.join(keys, F.col(key) == F.col("_number"), "left").withColumn(key, F.coalesce("_key", key)).select(dim.columns)
 
 
 def member_changes(dim: DataFrame, earlier: DataFrame, natural: str, key: str) -> DataFrame:

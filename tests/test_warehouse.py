@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starforge.functions.amounts import is_well_formed
 from starforge.operators.conform import stamp
 from starforge.plans import checks, load, star_schema
+from starforge.operators.dimensions import keep_keys
 from starforge.operators.keys import dense_ids, dense_row_ids
 from starforge.operators import audit, keysets
 from starforge.operators.mart import DIMENSION_KEYS, Mart, prune_all
@@ -285,6 +286,16 @@ def test_pruning_leaves_dimensions_where_they_are(spark, sf0001, no_broadcasts):
     assert {r[0] for r in pruned.select("act_key").collect()} == {r[0] for r in mart.fact.filter("act_key % 2 = 0").select("act_key").distinct().collect()}
 
 
+def test_keeping_keys_moves_attributes_once(spark, no_broadcasts):
+    # Invented members, one without a natural key; two are new.
+    dim = spark.createDataFrame([(-1, None, "x"), (1, "a", "s"), (2, "b", "t"), (3, None, "u"), (4, "c", "v")], "k long, name string, subject string")
+    earlier = spark.createDataFrame([(-1, None), (7, "b"), (5, None)], "k long, name string")
+    kept = keep_keys(dim, earlier, "name", "k")
+    assert _shuffles_with(kept, "subject") == 1
+    keys = {r["subject"]: r["k"] for r in kept.collect()}
+    assert {s: keys.pop(s) for s in "xtu"} == {"x": -1, "t": 7, "u": 5} and sorted(keys.values()) == [8, 9] and set(keys) == {"s", "v"}
+
+
 def test_stored_tables_are_compressed_well(spark, sf0001):
     mart = load.published_mart(spark, load.loaded(spark, sf0001))
     assert all(name.endswith(".zstd.parquet") for name in mart.fact.inputFiles() + mart.dims["dim_act"].inputFiles())
